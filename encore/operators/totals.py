@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from encore.schemas import TRACK_COLUMNS
 
-_LATEST = F.struct("ts", "partition", "offset")
+
+
+def _latest_order():
+    """Order of plays by recency: ``(ts, partition, offset)``."""
+    return F.struct("ts", "partition", "offset")
 
 
 def album_play_totals(plays: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def album_play_totals(plays: DataFrame) -> DataFrame:
 def track_play_totals(plays: DataFrame) -> DataFrame:
     """Plays and first/last play time per track id, with popularity, name and album
     of its latest play by ``(ts, partition, offset)``."""
-    latest = F.max_by(F.struct("popularity", "name", "album_name"), _LATEST)
+    latest = F.max_by(F.struct("popularity", "name", "album_name"), _latest_order())
     return plays.groupBy("id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.min("ts").alias("first_play"),
