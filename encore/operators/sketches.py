@@ -25,11 +25,18 @@ from encore.functions.timing import floor_to
 DEFAULT_LG_K = 14
 
 
+def hll_estimate(col: str, lg_k: int = DEFAULT_LG_K):
+    """HLL estimate of the distinct values of ``col`` within a group.
+
+    The sketch ignores empty strings, but ``''`` is a real track id, so values
+    enter as their 64-bit hash; a collision between two ids is about as likely
+    as one in 2**64 pairs."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(col), lg_k)).cast("double")
+
+
 def approx_distinct(df: DataFrame, group: list, col: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per group, an HLL estimate of the distinct values of ``col`` as ``est``."""
-    return df.groupBy(*group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias("est")
-    )
+    return df.groupBy(*group).agg(hll_estimate(col, lg_k).alias("est"))
 
 
 def approx_distinct_tracks_per_artist(credits: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -45,7 +52,7 @@ def approx_active_tracks_per_window(plays: DataFrame, every="1 hour", lg_k: int
     start = floor_to(F.col("ts"), micros(every))
     return plays.groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("plays"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("est_tracks"),
+        hll_estimate("id", lg_k).alias("est_tracks"),
     )
 
 
