@@ -23,6 +23,11 @@ from encore.schemas import TRACK_COLUMNS
 
 DEFAULT_TOPIC = "track-plays"
 
+# Record times in published JSON lines keep their microseconds (Spark's default
+# JSON format stops at milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+PUBLISHED_SCHEMA = "msg_id long, ts timestamp, value string"
+
 # Keys the first element must carry, besides ``album``, in the order they are checked.
 REQUIRED_KEYS = ["artists", "disc_number", "duration_ms", "explicit", "id", "name", "popularity", "track_number"]
 

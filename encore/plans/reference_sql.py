@@ -69,6 +69,11 @@ def _track_fields(src: str, prefix: str = "$") -> str:
     )
 
 
+# NaN read from Parquet can carry a bit pattern that DuckDB's isnan() misses; its text is reliable.
+def _popular(col: str = "popularity") -> str:
+    return f"{col} > 70.0 AND lower(CAST({col} AS VARCHAR)) <> 'nan'"
+
+
 # Distinct topic records, decoded leniently; then the artist credits of each play.
 PLAYS_CTE = f"""WITH topic_records AS (
   SELECT DISTINCT "partition", "offset", ts, value FROM track_topic
@@ -256,13 +261,13 @@ CATALOG_LATEST_SQL = _WRITES_CTE + "SELECT * FROM latest"
 
 CATALOG_UPSERT_SQL = _WRITES_CTE + "SELECT * FROM upserted"
 
-POPULAR_TRACKS_CURRENT_SQL = _WRITES_CTE + "SELECT * FROM upserted WHERE popularity > 70.0 AND NOT isnan(popularity)"
+POPULAR_TRACKS_CURRENT_SQL = _WRITES_CTE + f"SELECT * FROM upserted WHERE {_popular()}"
 
-POPULAR_TRACKS_JOB_SQL = "SELECT * FROM catalog_snapshot WHERE popularity > 70.0 AND NOT isnan(popularity)"
+POPULAR_TRACKS_JOB_SQL = f"SELECT * FROM catalog_snapshot WHERE {_popular()}"
 
-ARTIST_CATALOG_SUMMARY_SQL = _WRITES_CTE + """
+ARTIST_CATALOG_SUMMARY_SQL = _WRITES_CTE + f"""
 SELECT artist, count(*) AS tracks,
-       count(*) FILTER (WHERE popularity > 70.0 AND NOT isnan(popularity)) AS popular,
+       count(*) FILTER (WHERE {_popular()}) AS popular,
        max(written_at) AS last_written
 FROM upserted GROUP BY artist
 """
