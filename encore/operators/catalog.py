@@ -107,13 +107,15 @@ def catalog_writes(plays: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog(catalog: DataFrame | None, writes: DataFrame) -> DataFrame:
+def upsert_catalog(catalog: DataFrame | None, writes: DataFrame, keep_order: bool = False) -> DataFrame:
     """Apply ``writes`` (from :func:`catalog_writes`) to ``catalog``.
 
     Each written key takes the values of its greatest ``(written_at, partition,
     offset)`` write; keys nobody writes keep their row unchanged, nulls and NaN
     included.  Applying the same writes twice, or in any order, gives the same
-    table."""
+    table.  With ``keep_order`` the result also carries ``partition`` and
+    ``offset`` of each row's winning write (NULL for rows never written), so it
+    can be merged again later, as a stream does batch after batch."""
     value_cols = CATALOG_VALUE_COLUMNS + ["written_at"]
     new = writes.select(
         *CATALOG_KEY,
@@ -132,8 +134,11 @@ def upsert_catalog(catalog: DataFrame | None, writes: DataFrame) -> DataFrame:
             ).alias("_order"),
         )
         new = old.unionByName(new)
-    merged = new.groupBy(*CATALOG_KEY).agg(F.max_by("_row", "_order").alias("_row"))
-    return merged.select(*CATALOG_KEY, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    merged = new.groupBy(*CATALOG_KEY).agg(F.max_by(F.struct("_row", "_order"), "_order").alias("_m"))
+    cols = [F.col(f"_m._row.{c}").alias(c) for c in value_cols]
+    if keep_order:
+        cols += [F.col("_m._order.partition").alias("partition"), F.col("_m._order.offset").alias("offset")]
+    return merged.select(*CATALOG_KEY, *cols)
 
 
 def catalog_upsert(catalog: DataFrame, plays: DataFrame) -> DataFrame:
