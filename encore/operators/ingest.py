@@ -93,18 +93,36 @@ def validate(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def messages(checked: DataFrame) -> DataFrame:
+    """One row per msg_id: ``received_at``, ``feed``, ``reason``, the flattened
+    ``track`` when accepted and the raw ``payload`` when rejected.
+
+    Copies of a message are identical, so any copy stands for it.  Grouping
+    before filtering on ``reason`` also keeps the validation in one place: a
+    filter on an aggregate's result is evaluated after it, so the optimizer
+    cannot copy the whole validation expression into an earlier filter."""
+    accepted = F.col("reason").isNull()
+    record = F.struct(
+        "received_at",
+        "feed",
+        "reason",
+        F.when(accepted, F.struct(*TRACK_COLUMNS)).alias("track"),
+        F.when(~accepted, F.col("payload")).alias("payload"),
+    )
+    return checked.groupBy("msg_id").agg(F.any_value(record).alias("_m")).select("msg_id", "_m.*")
+
+
 def normalize_events(checked: DataFrame) -> DataFrame:
     """Accepted messages: one row per distinct msg_id with received_at and the ten
-    track fields.  Copies of a message are identical, so ``distinct`` over the
-    flattened columns removes them without shuffling raw payloads."""
-    return checked.where(F.col("reason").isNull()).select("msg_id", "received_at", *TRACK_COLUMNS).distinct()
+    track fields."""
+    return messages(checked).where(F.col("reason").isNull()).select("msg_id", "received_at", "track.*")
 
 
 def rejected_events(checked: DataFrame) -> DataFrame:
     """Rejected messages, once per msg_id, exactly as landed, with the reason."""
-    return checked.where(F.col("reason").isNotNull()).select(
+    return messages(checked).where(F.col("reason").isNotNull()).select(
         "msg_id", "received_at", "feed", "payload", "reason"
-    ).distinct()
+    )
 
 
 def track_json(prefix: str = "") -> Column:
