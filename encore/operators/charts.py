@@ -142,6 +142,69 @@ def play_trend_dense(plays: DataFrame, length=DEFAULT_LENGTH, slide=DEFAULT_SLID
     return dense_trend(play_trend(plays, length, slide), "id", slide)
 
 
+def _idle_rows(ranges: DataFrame, key: str, s: int) -> DataFrame:
+    """Idle rows for ``(key, r0, r1)`` ranges of tick microseconds, both ends included."""
+    return ranges.where(F.col("r0") <= F.col("r1")).select(
+        key, F.explode(F.sequence(F.col("r0"), F.col("r1"), F.lit(s))).alias("_t")
+    ).select(
+        F.timestamp_micros("_t").alias("tick"),
+        key,
+        F.lit(0).cast("long").alias("plays"),
+        F.lit(0).cast("long").alias("prev_plays"),
+        F.lit(None).cast("long").alias("change_pct"),
+        F.lit(NEW_LABEL).alias("label"),
+    )
+
+
+def rank_with_idle(trend_rows: DataFrame, idle: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` per tick over trend rows and idle candidate rows; where both hold a
+    (tick, id), the trend row stands.  One shuffle by tick serves the dedupe and
+    the ranking."""
+    cols = ["tick", "id", "plays", "prev_plays", "change_pct", "label"]
+    both = (
+        trend_rows.select(*cols, F.lit(1).alias("_prio"))
+        .unionByName(idle.select(*cols, F.lit(0).alias("_prio")))
+        .repartition("tick")
+    )
+    kept = both.groupBy("tick", "id").agg(
+        F.max_by(F.struct("plays", "label"), "_prio").alias("_r")
+    ).select("tick", "id", "_r.plays", "_r.label")
+    return top_chart(kept, k)
+
+
+def dense_top_chart(trend_rows: DataFrame, slide=DEFAULT_SLIDE, k: int = 10, block_ticks: int = 3600) -> DataFrame:
+    """Top ``k`` per tick of the dense trend, without building the dense trend.
+
+    On a tick, rows with plays come first and the zero rows follow by id, so the
+    idle rows that can reach the top ``k`` belong to the ``k`` smallest ids seen so
+    far.  Ticks are grouped in blocks of ``block_ticks``; the candidates of a block
+    are the ``k`` smallest ids first seen before it, and ids first seen inside it
+    that are smaller than the ``k``-th of those.  Only candidates get idle rows, so
+    the work is about ``k`` rows per tick instead of every seen id on every tick.
+    The block summaries carried forward hold at most ``k`` ids per block."""
+    s = micros(slide)
+    blk = block_ticks * s
+    tick_us = F.unix_micros("tick")
+    end_us = trend_rows.select(F.max(tick_us)).scalar()
+    last_block = F.floor(end_us / F.lit(blk)).cast("long")
+    firsts = trend_rows.groupBy("id").agg(F.min(tick_us).alias("ft")).withColumn(
+        "b", F.floor(F.col("ft") / F.lit(blk)).cast("long")
+    )
+    lowest_new = top_k(firsts, "b", [F.asc("id")], k)
+    later = F.when(F.col("b") < last_block, F.sequence(F.col("b") + 1, last_block, F.lit(1).cast("long")))
+    carried = lowest_new.select("id", F.explode(later).alias("b"))
+    before = top_k(carried, "b", [F.asc("id")], k)
+    kth = before.groupBy("b").agg(F.max("id").alias("kth"), F.count(F.lit(1)).alias("n"))
+    new = firsts.join(kth, "b", "left").where(
+        F.col("kth").isNull() | (F.col("n") < k) | (F.col("id") < F.col("kth"))
+    )
+    block_end = (F.col("b") + 1) * blk - s
+    ranges = before.select(
+        "id", (F.col("b") * blk).alias("r0"), F.least(block_end, end_us).alias("r1")
+    ).unionByName(new.select("id", F.col("ft").alias("r0"), F.least(block_end, end_us).alias("r1")))
+    return rank_with_idle(trend_rows, _idle_rows(ranges, "id", s), k)
+
+
 def top_k(df: DataFrame, part: str, order, k: int = 10) -> DataFrame:
     """Rows ranked within each ``part`` value by ``order`` (1-based, gapless), rank <= k.
 

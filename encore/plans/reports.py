@@ -149,7 +149,7 @@ def dense_top_chart(spark: SparkSession, table_dir: str, length=charts.DEFAULT_L
                     slide=charts.DEFAULT_SLIDE, k: int = 10) -> DataFrame:
     """The chart as the original job prints it: top ``k`` per tick ranked over the
     trend with idle tracks kept, so idle tracks fill ranks on quiet ticks."""
-    return charts.top_chart(play_trend_dense(spark, table_dir, length, slide), k)
+    return charts.dense_top_chart(play_trend(spark, table_dir, length, slide), slide, k)
 
 
 def chart_movers(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,

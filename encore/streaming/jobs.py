@@ -122,46 +122,68 @@ _HORIZON_SCHEMA = "horizon timestamp"
 class _DenseTrend:
     """foreachBatch function that keeps idle tracks on the chart.
 
-    State, versioned per micro-batch under ``state``: every id seen so far with
-    its first tick, and the horizon, the last tick emitted.  A micro-batch brings
-    the trend rows of the ticks that just closed (all later than the horizon);
-    every seen id gets a row on each of those ticks up to the newest, idle ticks
-    as ``0, 0, NULL, 'NEW!'``.  The horizon only moves to ticks that have trend
-    rows, so a quiet stream never invents ticks past its last play."""
+    A micro-batch brings the trend rows of the ticks that just closed, all later
+    than the horizon (the last tick emitted so far).  Every track seen so far gets
+    a row on each of those ticks up to the newest, idle ticks as
+    ``0, 0, NULL, 'NEW!'``.  The horizon only moves to ticks that have trend rows,
+    so a quiet stream never invents ticks past its last play.
+
+    With ``k`` set, only the top ``k`` per tick are written.  The idle rows that can
+    reach them belong to the ``k`` smallest ids seen so far (zero rows rank by id),
+    so the state is those ``k`` ids and the horizon, and a new id gets idle rows
+    only if it is smaller than the ``k``-th of them.  Without ``k``, the state holds
+    every id seen and its first tick.  State is versioned per micro-batch under
+    ``state``, so a replayed batch starts from the same state."""
 
     def __init__(self, out: str, state: str, slide, k: int | None):
         self.out, self.state, self.slide, self.k = out, state.rstrip("/"), slide, k
 
+    def _anchors(self, ids: DataFrame, prev_h) -> DataFrame:
+        return ids.select(
+            F.lit(prev_h).cast("timestamp").alias("tick"),
+            "id",
+            F.lit(0).cast("long").alias("plays"),
+            F.lit(0).cast("long").alias("prev_plays"),
+            F.lit(None).cast("long").alias("change_pct"),
+            F.lit(charts.NEW_LABEL).alias("label"),
+        )
+
+    def _filled(self, rows: DataFrame, carried: DataFrame | None, prev_h, new_h) -> DataFrame:
+        combined = rows if carried is None or prev_h is None else rows.unionByName(self._anchors(carried, prev_h))
+        dense = charts.dense_trend(combined, "id", self.slide, end_tick=new_h)
+        return dense.where(F.col("tick") > F.lit(prev_h).cast("timestamp")) if prev_h is not None else dense
+
     def __call__(self, trend_rows: DataFrame, batch_id: int) -> None:
         spark = trend_rows.sparkSession
         if trend_rows.isEmpty():
             return
         rows = trend_rows.select("tick", "id", "plays", "prev_plays", "change_pct", "label").persist()
-        seen = state_before(spark, f"{self.state}/seen", batch_id, _SEEN_SCHEMA)
         horizon = state_before(spark, f"{self.state}/horizon", batch_id, _HORIZON_SCHEMA)
         prev_h = horizon.first()["horizon"] if horizon is not None else None
         newest = rows.agg(F.max("tick")).first()[0]
         new_h = max(newest, prev_h) if prev_h is not None else newest
-        combined = rows
-        if seen is not None and prev_h is not None:
-            anchors = seen.select(
-                F.lit(prev_h).cast("timestamp").alias("tick"),
-                "id",
-                F.lit(0).cast("long").alias("plays"),
-                F.lit(0).cast("long").alias("prev_plays"),
-                F.lit(None).cast("long").alias("change_pct"),
-                F.lit(charts.NEW_LABEL).alias("label"),
-            )
-            combined = rows.unionByName(anchors)
-        dense = charts.dense_trend(combined, "id", self.slide, end_tick=new_h)
-        if prev_h is not None:
-            dense = dense.where(F.col("tick") > F.lit(prev_h).cast("timestamp"))
-        result = charts.top_chart(dense, self.k) if self.k else dense
-        write_batch_rows(result, self.out, batch_id)
-        firsts = rows.groupBy("id").agg(F.min("tick").alias("first_tick"))
-        if seen is not None:
-            firsts = seen.unionByName(firsts).groupBy("id").agg(F.min("first_tick").alias("first_tick"))
-        write_state(firsts, f"{self.state}/seen", batch_id)
+        if self.k:
+            smallest = state_before(spark, f"{self.state}/smallest", batch_id, "id string")
+            ids = rows.select("id").distinct()
+            if smallest is None:
+                candidates = ids
+                everyone = ids
+            else:
+                kth, n = smallest.agg(F.max("id"), F.count(F.lit(1))).first()
+                new_small = ids if n < self.k else ids.where(F.col("id") < F.lit(kth))
+                candidates = smallest.unionByName(new_small).distinct()
+                everyone = smallest.unionByName(ids).distinct()
+            filled = self._filled(rows.join(candidates, "id", "left_semi"), smallest, prev_h, new_h)
+            write_batch_rows(charts.rank_with_idle(rows, filled, self.k), self.out, batch_id)
+            write_state(everyone.orderBy("id").limit(self.k), f"{self.state}/smallest", batch_id)
+        else:
+            seen = state_before(spark, f"{self.state}/seen", batch_id, _SEEN_SCHEMA)
+            write_batch_rows(self._filled(rows, seen.select("id") if seen is not None else None, prev_h, new_h),
+                             self.out, batch_id)
+            firsts = rows.groupBy("id").agg(F.min("tick").alias("first_tick"))
+            if seen is not None:
+                firsts = seen.unionByName(firsts).groupBy("id").agg(F.min("first_tick").alias("first_tick"))
+            write_state(firsts, f"{self.state}/seen", batch_id)
         write_state(spark.createDataFrame([(new_h,)], _HORIZON_SCHEMA), f"{self.state}/horizon", batch_id)
         rows.unpersist()
 

@@ -94,3 +94,14 @@ def test_wider_windows_match_brute_force(spark):
             if n or p:
                 want[(round(tick - origin_s), track)] = (n, p)
     assert got == want
+
+
+def test_dense_top_chart_equals_ranking_the_dense_trend(spark):
+    rng = random.Random(11)
+    # Made-up plays: many tracks, some played once and then idle for long stretches.
+    events = {f"T{i:02d}": sorted(rng.uniform(0, 120) for _ in range(rng.choice([1, 1, 2, 5]))) for i in range(25)}
+    trend = charts.play_trend(example_plays(spark, events))
+    want = sorted(charts.top_chart(charts.dense_trend(trend, "id"), 3).collect())
+    for block in (1, 4, 50, 3600):
+        got = sorted(charts.dense_top_chart(trend, "1 second", 3, block_ticks=block).collect())
+        assert got == want, block
