@@ -30,6 +30,25 @@ from encore.streaming.batches import read_batches, state_before, write_batch_row
 from encore.streaming.topic import DEFAULT_LATENESS, stream_plays
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A live Kafka topic as the source of topic records (needs Spark's Kafka connector)."""
+
+    bootstrap_servers: str
+    topic: str
+    starting_offsets: str = "latest"
+    max_offsets_per_trigger: int | None = None
+
+    def topic_records(self, spark: SparkSession) -> DataFrame:
+        from encore.sources import kafka
+
+        return kafka.read_topic_stream(spark, self.bootstrap_servers, self.topic, self.starting_offsets,
+                                       self.max_offsets_per_trigger)
+
+    def topic(self, spark: SparkSession) -> DataFrame:
+        return self.topic_records(spark)
+
+
 @dataclass(frozen=True)
 class LandedFiles:
     """Where landed Parquet files arrive: a folder, an optional file-name glob and
