@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANDED_COLUMNS = [
-    F.col("partition").cast("int").alias("partition"),
-    F.col("offset").cast("long").alias("offset"),
-    F.col("timestamp").alias("ts"),
-    F.col("topic"),
-    F.col("key").cast("string").alias("key"),
-    F.col("value").cast("string").alias("value"),
-]
+
+
+def as_landed(kafka_rows: DataFrame) -> DataFrame:
+    """Kafka source rows projected to the landed topic record columns."""
+    return kafka_rows.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col("timestamp").alias("ts"),
+        F.col("topic"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -33,19 +37,18 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*LANDED_COLUMNS)
+    return as_landed(reader.load())
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
     """Every record currently on the topic, as a batch with the landed columns."""
-    return (
+    return as_landed(
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("endingOffsets", "latest")
         .load()
-        .select(*LANDED_COLUMNS)
     )
 
 
