@@ -35,14 +35,14 @@ class KafkaTopic:
     """A live Kafka topic as the source of topic records (needs Spark's Kafka connector)."""
 
     bootstrap_servers: str
-    topic: str
+    name: str
     starting_offsets: str = "latest"
     max_offsets_per_trigger: int | None = None
 
     def topic(self, spark: SparkSession) -> DataFrame:
         from encore.sources import kafka
 
-        return kafka.read_topic_stream(spark, self.bootstrap_servers, self.topic, self.starting_offsets,
+        return kafka.read_topic_stream(spark, self.bootstrap_servers, self.name, self.starting_offsets,
                                        self.max_offsets_per_trigger)
 
 
