@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timing import floor_to
+from encore.sources.checkpoints import materialize
 
 DEFAULT_LG_K = 14
 
@@ -58,7 +59,8 @@ def approx_active_tracks_per_window(plays: DataFrame, every="1 hour", lg_k: int
 
 def misra_gries_task(counters: int):
     """A ``mapInPandas`` function that turns one task's ``id`` batches into its
-    Misra-Gries summary: at most ``counters`` rows of ``(id, count)``.
+    Misra-Gries summary: at most ``counters`` rows of ``(id, count)``, plus one row
+    with a NULL id whose count is the number of plays the task saw.
 
     Built as a closure over plain pandas so executors need nothing but pandas to
     run it."""
@@ -67,15 +69,19 @@ def misra_gries_task(counters: int):
         import pandas
 
         summary = pandas.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             if batch.empty:
                 continue
+            seen += len(batch)
             summary = summary.add(batch["id"].value_counts(), fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        yield pandas.DataFrame({"id": summary.index.astype(str), "count": summary.values.astype("int64")})
+        ids = list(summary.index.astype(str)) + [None]
+        counts = list(summary.values.astype("int64")) + [seen]
+        yield pandas.DataFrame({"id": pandas.Series(ids, dtype="object"), "count": pandas.Series(counts, dtype="int64")})
 
     return summarize
 
@@ -88,7 +94,8 @@ def approx_top_tracks(plays: DataFrame, phi: float = 0.01, eps: float = 0.001) -
         raise ValueError("need 0 < eps < phi <= 1")
     counters = math.ceil(1 / eps)
     ids = plays.select(F.col("id").cast("string").alias("id"))
-    summaries = ids.mapInPandas(misra_gries_task(counters), "id string, count long")
-    n = plays.select(F.count(F.lit(1))).scalar()
-    est = summaries.groupBy("id").agg(F.sum("count").cast("double").alias("est_plays"))
+    # At most counters + 1 rows per task: written once, then read twice.
+    summaries = materialize(ids.mapInPandas(misra_gries_task(counters), "id string, count long"))
+    n = summaries.where(F.col("id").isNull()).select(F.sum("count")).scalar()
+    est = summaries.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("count").cast("double").alias("est_plays"))
     return est.where(F.col("est_plays") >= F.lit(phi - eps) * n)

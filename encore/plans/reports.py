@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import catalog, charts, decode, ingest, quality, sketches, totals
 from encore.sources import tables
+from encore.sources.checkpoints import materialize
 
 # Track fields each report needs; decoding the rest is pruned away.
 _TREND_FIELDS = ["id"]
@@ -137,7 +138,9 @@ def play_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH
 
 def play_trend_dense(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                      slide=charts.DEFAULT_SLIDE) -> DataFrame:
-    return charts.play_trend_dense(_plays(spark, table_dir, _TREND_FIELDS), length, slide)
+    # The trend feeds three branches (last tick, gaps, rows); decode it once.
+    trend = materialize(play_trend(spark, table_dir, length, slide))
+    return charts.dense_trend(trend, "id", slide)
 
 
 def top_chart(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
@@ -149,7 +152,8 @@ def dense_top_chart(spark: SparkSession, table_dir: str, length=charts.DEFAULT_L
                     slide=charts.DEFAULT_SLIDE, k: int = 10) -> DataFrame:
     """The chart as the original job prints it: top ``k`` per tick ranked over the
     trend with idle tracks kept, so idle tracks fill ranks on quiet ticks."""
-    return charts.dense_top_chart(play_trend(spark, table_dir, length, slide), slide, k)
+    trend = materialize(play_trend(spark, table_dir, length, slide))
+    return charts.dense_top_chart(trend, slide, k)
 
 
 def chart_movers(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,

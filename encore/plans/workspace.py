@@ -12,12 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+from encore.sources.checkpoints import shared_root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

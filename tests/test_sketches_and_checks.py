@@ -55,6 +55,8 @@ def test_misra_gries_summary_is_bounded_and_undercounts():
     ids = ["hot"] * 500 + [f"t{i % 37}" for i in range(700)] + ["warm"] * 120
     batches = [pd.DataFrame({"id": ids[i:i + 50]}) for i in range(0, len(ids), 50)]
     (summary,) = list(sketches.misra_gries_task(9)(iter(batches)))
+    assert summary["count"][summary["id"].isna()].tolist() == [len(ids)]
+    summary = summary[summary["id"].notna()]
     assert len(summary) <= 9
     counts = dict(zip(summary["id"], summary["count"]))
     truth = pd.Series(ids).value_counts()
