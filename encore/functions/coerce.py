@@ -42,29 +42,32 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_container(v: Column) -> Column:
-    k = kind(v)
-    return k.startswith("OBJECT") | k.startswith("ARRAY")
+def is_container(v: Column, k: Column | None = None) -> Column:
+    prefix = F.substring(kind(v) if k is None else k, 1, 5)
+    return prefix.isin("OBJEC", "ARRAY")
 
 
-def as_text(v: Column) -> Column:
-    """Coerce to text; see the module table."""
+def as_text(v: Column, k: Column | None = None) -> Column:
+    """Coerce to text; see the module table.  ``k`` may pass ``kind(v)`` computed once
+    beforehand, so a caller can evaluate it a single time per value."""
+    k = kind(v) if k is None else k
     return (
         F.when(v.isNull(), F.lit(""))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(is_container(v), F.lit(""))
+        .when(k == "STRING", F.variant_get(v, "$", "string"))
+        .when(k == "VOID", F.lit("null"))
+        .when(is_container(v, k), F.lit(""))
         .otherwise(F.variant_get(v, "$", "string"))
     )
 
 
-def as_double(v: Column) -> Column:
+def as_double(v: Column, k: Column | None = None) -> Column:
     """Coerce to double; a string counts only when it reads as a number."""
     return F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))
 
 
-def as_flag(v: Column) -> Column:
+def as_flag(v: Column, k: Column | None = None) -> Column:
     """Coerce to boolean: true, a nonzero integer, or exactly the string 'true'."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     return F.coalesce(
         F.when(k == "BOOLEAN", F.variant_get(v, "$", "boolean"))
         .when(k.isin(_INTEGER_KINDS), F.variant_get(v, "$", "bigint") != 0)

@@ -17,37 +17,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, member, named_elements
+from encore.functions.coerce import as_double, as_flag, as_text, kind, member, named_elements
 from encore.schemas import TRACK_COLUMNS
 
 RECORD_KEY = ["partition", "offset"]
 
 
+# How each track field is read from a flat track value.
+_FIELD_READERS = [
+    ("album_name", as_text),
+    ("artists", None),
+    ("disc_number", as_double),
+    ("duration_ms", as_double),
+    ("explicit", as_flag),
+    ("id", as_text),
+    ("is_playable", as_flag),
+    ("name", as_text),
+    ("popularity", as_double),
+    ("track_number", as_double),
+]
+
+
 def track_fields(v):
     """The ten track fields of a parsed flat track ``v``, as named columns."""
     return [
-        as_text(member(v, "album_name")).alias("album_name"),
-        named_elements(member(v, "artists")).alias("artists"),
-        as_double(member(v, "disc_number")).alias("disc_number"),
-        as_double(member(v, "duration_ms")).alias("duration_ms"),
-        as_flag(member(v, "explicit")).alias("explicit"),
-        as_text(member(v, "id")).alias("id"),
-        as_flag(member(v, "is_playable")).alias("is_playable"),
-        as_text(member(v, "name")).alias("name"),
-        as_double(member(v, "popularity")).alias("popularity"),
-        as_double(member(v, "track_number")).alias("track_number"),
+        (named_elements(member(v, name)) if read is None else read(member(v, name))).alias(name)
+        for name, read in _FIELD_READERS
     ]
 
 
 def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
-    """Decode every record (repeats included): partition, offset, ts and the ten fields."""
+    """Decode every record (repeats included): partition, offset, ts and the ten fields.
+
+    Each field's value and JSON kind are looked up once, in their own projection,
+    and the coercions read those columns; Spark keeps the two projections apart
+    because merging them would repeat the lookups."""
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
     parse = F.parse_json if on_malformed == "fail" else F.try_parse_json
     parsed = records.select("partition", "offset", "ts", parse("value").alias("_v"))
     if on_malformed == "drop":
         parsed = parsed.where(F.col("_v").isNotNull())
-    return parsed.select("partition", "offset", "ts", *track_fields(F.col("_v")))
+    v = F.col("_v")
+    looked_up = parsed.select(
+        "partition",
+        "offset",
+        "ts",
+        *[member(v, name).alias(f"_m_{name}") for name, _ in _FIELD_READERS],
+        *[kind(member(v, name)).alias(f"_k_{name}") for name, read in _FIELD_READERS if read in (as_text, as_flag)],
+    )
+    fields = []
+    for name, read in _FIELD_READERS:
+        m = F.col(f"_m_{name}")
+        if read is None:
+            fields.append(named_elements(m).alias(name))
+        elif read is as_double:
+            fields.append(as_double(m).alias(name))
+        else:
+            fields.append(read(m, F.col(f"_k_{name}")).alias(name))
+    return looked_up.select("partition", "offset", "ts", *fields)
 
 
 def plays(records: DataFrame, columns: list[str] | None = None, on_malformed: str = "fail") -> DataFrame:

@@ -47,10 +47,15 @@ def current_version(spark: SparkSession, root: str, below: int | None = None) ->
     return max(committed) if committed else None
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``."""
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None,
+                  replace: bool = True) -> str:
+    """Write ``df`` as version ``version`` of the table at ``root``.
+
+    With ``replace`` an earlier attempt at the same version (a replayed
+    micro-batch of the same job) is replaced; without it the version must be
+    new."""
     path = version_path(root, version)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,7 +65,7 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
 def write_next_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version after every existing one, committed or not."""
     existing = versions(df.sparkSession, root)
-    return write_version(df, root, max(existing, default=0) + 1, partition_by)
+    return write_version(df, root, max(existing, default=0) + 1, partition_by, replace=False)
 
 
 def read_current(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:

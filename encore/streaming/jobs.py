@@ -317,7 +317,8 @@ CATALOG_STATE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f i
 
 
 def seed_catalog(spark: SparkSession, snapshot_path: str, catalog_root: str) -> None:
-    """Version 0 of a streamed catalog: the exported snapshot, written once."""
+    """Version 0 of a streamed catalog: the exported snapshot.  Written only while no
+    version is committed; a seed cut short by a failure is replaced by the same rows."""
     from encore.sources import snapshots
 
     if snapshots.current_version(spark, catalog_root) is None:
