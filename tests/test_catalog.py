@@ -84,3 +84,21 @@ def test_changes_classify_every_key(spark):
     assert got["T3"] == ("untouched", 1.0, 1.0)
     assert got["T4"] == ("inserted", None, 90.0)
     assert got["T2"][0] == "updated"
+
+
+def test_track_sets_and_catalog_rows_agree(spark):
+    from pyspark.sql import functions as F
+
+    from encore.plans import reports
+
+    from .conftest import data_dir
+
+    table_dir = data_dir("odd")
+    sets = reports.artist_track_sets(spark, table_dir)
+    rows = reports.catalog_rows(spark, table_dir)
+    assert sets.agg(F.sum("n_tracks")).first()[0] == rows.count()
+    assert sets.where("n_tracks <> size(tracks)").count() == 0
+    flat = sets.select("window_start", "artist", F.explode("tracks").alias("t")).select(
+        "window_start", "artist", F.col("t.id").alias("trackid"), "t.disc_number", "t.duration_ms", "t.explicit",
+        "t.name", "t.popularity", "t.track_number")
+    assert flat.exceptAll(rows).count() == 0 and rows.exceptAll(flat).count() == 0

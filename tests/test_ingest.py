@@ -139,3 +139,17 @@ def test_encoded_values_decode_to_the_same_tracks(spark):
     original = tracks.drop("received_at")
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_hourly_quality_counts_obey_their_laws(spark):
+    from pyspark.sql import functions as F
+
+    table_dir = data_dir("odd")
+    q = reports.ingest_quality_hourly(spark, table_dir)
+    assert q.where("accepted + rejected <> distinct_msgs OR distinct_msgs > received").count() == 0
+    totals = q.agg(F.sum("distinct_msgs"), F.sum("received"), F.sum("accepted")).first()
+    landed = spark.read.parquet(f"{table_dir}/listen_envelopes.parquet")
+    assert totals[0] == landed.select("msg_id").distinct().count()
+    assert totals[1] == landed.count()
+    assert totals[2] == reports.normalize_events(spark, table_dir).count()
+    assert q.where("minute(hour_start) <> 0 OR second(hour_start) <> 0").count() == 0

@@ -175,3 +175,20 @@ def test_ingest_stream_publishes_each_message_once(spark, work):
     assert {r.msg_id: r.ts for r in published}[3] == at(-3600)
     assert json.loads(published[0].value)["duration_ms"] == 1000.0
     assert [r.msg_id for r in jobs.read_quarantine(spark, f"{work}/quarantine").collect()] == [2]
+
+
+def test_catalog_job_side_outputs_equal_batch(spark, work):
+    from encore.schemas import CATALOG
+
+    snap = f"{work}/snapshot"
+    spark.createDataFrame([("art-A", "A", 1.0, 1.0, True, "old", 90.0, 1.0, at(-86400))], CATALOG).write.parquet(snap)
+    src = _landed_all(spark, f"{work}/landed")
+    for q in jobs.start_catalog_job(spark, src, snap, f"{work}/catalog", f"{work}/albums", f"{work}/sets", f"{work}/cp"):
+        _run(q)
+    plays = _batch_plays(spark, None)
+    assert _rows(jobs.read_sink(spark, f"{work}/albums")) == _rows(charts.album_plays(plays))
+    assert _rows(jobs.read_sink(spark, f"{work}/sets")) == _rows(catalog.artist_track_sets(plays))
+    end_play = topic(spark, [(2, 0, at(FAR), '{"id": "end"}')])
+    want = catalog.catalog_upsert(spark.read.parquet(snap), decode.decode_values(end_play).unionByName(
+        decode.decode_values(topic(spark, [(p, o, at(s_), json.dumps(t)) for f in FILES for p, o, s_, t in f]))))
+    assert _rows(jobs.read_catalog(spark, f"{work}/catalog")) == _rows(want)
