@@ -158,18 +158,15 @@ def _idle_rows(ranges: DataFrame, key: str, s: int) -> DataFrame:
 
 def rank_with_idle(trend_rows: DataFrame, idle: DataFrame, k: int) -> DataFrame:
     """Top ``k`` per tick over trend rows and idle candidate rows; where both hold a
-    (tick, id), the trend row stands.  One shuffle by tick serves the dedupe and
-    the ranking."""
-    cols = ["tick", "id", "plays", "prev_plays", "change_pct", "label"]
-    both = (
-        trend_rows.select(*cols, F.lit(1).alias("_prio"))
-        .unionByName(idle.select(*cols, F.lit(0).alias("_prio")))
-        .repartition("tick")
-    )
-    kept = both.groupBy("tick", "id").agg(
-        F.max_by(F.struct("plays", "label"), "_prio").alias("_r")
-    ).select("tick", "id", "_r.plays", "_r.label")
-    return top_chart(kept, k)
+    (tick, id), the trend row stands.  An idle row has plays 0 and no change, so
+    the greatest plays and change of a (tick, id) are the trend row's, and the
+    label follows from the change.  One shuffle by tick serves the dedupe (a hash
+    aggregate on longs) and the ranking."""
+    cols = ["tick", "id", "plays", "change_pct"]
+    both = trend_rows.select(*cols).unionByName(idle.select(*cols)).repartition("tick")
+    kept = both.groupBy("tick", "id").agg(F.max("plays").alias("plays"), F.max("change_pct").alias("change_pct"))
+    labelled = kept.select("tick", "id", "plays", trend_label(F.col("change_pct")).alias("label"))
+    return top_chart(labelled, k)
 
 
 def dense_top_chart(trend_rows: DataFrame, slide=DEFAULT_SLIDE, k: int = 10, block_ticks: int = 3600) -> DataFrame:
