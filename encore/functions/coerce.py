@@ -24,9 +24,31 @@ string ``"yes"`` and the fraction ``1.5`` to true, and an object to its text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def duplicate_keys_last_wins(spark: SparkSession):
+    """Parse JSON objects with a repeated key as a tree reader does, keeping the
+    last value, instead of rejecting them: a repeated key is still valid JSON.
+
+    Spark fixes this choice when a plan is analyzed, so it is switched on only
+    while the parsing plan is built and the session's own setting is restored."""
+    before = spark.conf.get(_DUPLICATE_KEYS, None)
+    spark.conf.set(_DUPLICATE_KEYS, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_DUPLICATE_KEYS)
+        else:
+            spark.conf.set(_DUPLICATE_KEYS, before)
+
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, kind, member, named_elements
+from encore.functions.coerce import as_double, as_flag, as_text, duplicate_keys_last_wins, kind, member, named_elements
 from encore.schemas import TRACK_COLUMNS
 
 RECORD_KEY = ["partition", "offset"]
@@ -55,7 +55,8 @@ def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
     parse = F.parse_json if on_malformed == "fail" else F.try_parse_json
-    parsed = records.select("partition", "offset", "ts", parse("value").alias("_v"))
+    with duplicate_keys_last_wins(records.sparkSession):
+        parsed = records.select("partition", "offset", "ts", parse("value").alias("_v"))
     if on_malformed == "drop":
         parsed = parsed.where(F.col("_v").isNotNull())
     v = F.col("_v")

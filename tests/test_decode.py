@@ -88,3 +88,10 @@ def test_malformed_value_can_be_dropped(spark):
         topic(spark, [(0, 1, at(0), '{"id": "T1"'), (0, 2, at(0), '{"id": "T2"}')]), on_malformed="drop"
     )
     assert [r.id for r in df.collect()] == ["T2"]
+
+
+def test_repeated_key_keeps_the_last_value_and_leaves_the_session_alone(spark):
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys", None)
+    r = _decode_one(spark, '{"id": "first", "popularity": 1, "id": "last"}')
+    assert (r.id, r.popularity) == ("last", 1.0)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) == before

@@ -153,3 +153,8 @@ def test_hourly_quality_counts_obey_their_laws(spark):
     assert totals[1] == landed.count()
     assert totals[2] == reports.normalize_events(spark, table_dir).count()
     assert q.where("minute(hour_start) <> 0 OR second(hour_start) <> 0").count() == 0
+
+
+def test_repeated_key_in_a_message_keeps_the_last_value(spark):
+    payload = envelope().replace('"id": "4XsK2bRx"', '"id": "first", "id": "4XsK2bRx"', 1)
+    assert _accepted(spark, payload).id == "4XsK2bRx"
