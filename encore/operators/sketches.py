@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.timing import floor_to
+from encore.functions.timing import floor_to, micros
 from encore.sources.checkpoints import materialize
 
 DEFAULT_LG_K = 14
@@ -48,8 +48,6 @@ def approx_distinct_tracks_per_artist(credits: DataFrame, lg_k: int = DEFAULT_LG
 def approx_active_tracks_per_window(plays: DataFrame, every="1 hour", lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per tumbling UTC window (hourly by default): the exact play count and an
     estimate of the distinct track ids played."""
-    from encore.functions.timing import micros
-
     start = floor_to(F.col("ts"), micros(every))
     return plays.groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("plays"),

@@ -22,10 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from encore import schemas
 from encore.operators import catalog, charts, ingest, totals
-from encore.sources import tables
+from encore.operators.decode import decode_values
+from encore.sources import kafka, snapshots, tables
 from encore.streaming.batches import read_batches, state_before, write_batch_rows, write_state
 from encore.streaming.topic import DEFAULT_LATENESS, stream_plays
 
@@ -40,8 +42,6 @@ class KafkaTopic:
     max_offsets_per_trigger: int | None = None
 
     def topic(self, spark: SparkSession) -> DataFrame:
-        from encore.sources import kafka
-
         return kafka.read_topic_stream(spark, self.bootstrap_servers, self.name, self.starting_offsets,
                                        self.max_offsets_per_trigger)
 
@@ -224,9 +224,7 @@ def start_chart_job(spark: SparkSession, source: LandedFiles, out: str, checkpoi
 
 
 def read_batch_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_batches(spark, out, _parse_datatype_string(schema))
+    return read_batches(spark, out, StructType.fromDDL(schema))
 
 
 # Running totals -----------------------------------------------------------------------
@@ -303,8 +301,6 @@ def start_track_play_totals(spark: SparkSession, source: LandedFiles, out: str,
 
 
 def read_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame | None:
-    from encore.sources import snapshots
-
     df = snapshots.read_current(spark, root)
     return df.select(*columns) if (df is not None and columns) else df
 
@@ -319,8 +315,6 @@ CATALOG_STATE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f i
 def seed_catalog(spark: SparkSession, snapshot_path: str, catalog_root: str) -> None:
     """Version 0 of a streamed catalog: the exported snapshot.  Written only while no
     version is committed; a seed cut short by a failure is replaced by the same rows."""
-    from encore.sources import snapshots
-
     if snapshots.current_version(spark, catalog_root) is None:
         seed = tables.read_catalog(spark, snapshot_path).select(
             *schemas.CATALOG_COLUMNS, F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
@@ -360,8 +354,6 @@ def start_catalog_upsert(spark: SparkSession, source: LandedFiles, snapshot_path
     ``popular_root``, the popular rows are rewritten after every batch too."""
     seed_catalog(spark, snapshot_path, catalog_root)
     records = source.topic(spark)
-    from encore.operators.decode import decode_values
-
     plays = decode_values(records).select("partition", "offset", "ts", "artists", "id", *catalog.CATALOG_VALUE_COLUMNS)
     fn = _catalog_upserts(catalog_root, popular_root, threshold)
     return _start(plays, checkpoint, trigger, batch_fn=fn)
@@ -419,14 +411,10 @@ def start_ingest(spark: SparkSession, source: LandedFiles, topic_out: str, quara
 
 
 def read_published(spark: SparkSession, topic_out: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_batches(spark, topic_out, _parse_datatype_string(ingest.PUBLISHED_SCHEMA), "json",
+    return read_batches(spark, topic_out, StructType.fromDDL(ingest.PUBLISHED_SCHEMA), "json",
                         timestampFormat=ingest.JSON_TIMESTAMP_FORMAT)
 
 
 def read_quarantine(spark: SparkSession, quarantine_out: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_batches(spark, quarantine_out, _parse_datatype_string(
+    return read_batches(spark, quarantine_out, StructType.fromDDL(
         "msg_id bigint, received_at timestamp, feed string, payload string, reason string"))
