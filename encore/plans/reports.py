@@ -150,7 +150,7 @@ def top_chart(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
 
 def dense_top_chart(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                     slide=charts.DEFAULT_SLIDE, k: int = 10) -> DataFrame:
-    """The chart as the original job prints it: top ``k`` per tick ranked over the
+    """The chart as the live chart job prints it: top ``k`` per tick ranked over the
     trend with idle tracks kept, so idle tracks fill ranks on quiet ticks."""
     trend = materialize(play_trend(spark, table_dir, length, slide))
     return charts.dense_top_chart(trend, slide, k)

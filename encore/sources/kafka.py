@@ -54,7 +54,7 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataF
 
 def publish(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish ``msg_id``/``value`` records (as the ingest job makes them) to the
-    topic, keyed by nothing, as the original producer did."""
+    topic as values without keys."""
     (
         records.select(F.col("value").cast("string").alias("value"))
         .write.format("kafka")

@@ -136,9 +136,9 @@ def test_encoded_values_decode_to_the_same_tracks(spark):
     as_topic = encoded.selectExpr("0 AS partition", "msg_id AS offset", "current_timestamp() AS ts", "topic",
                                   "CAST(NULL AS STRING) AS key", "value")
     back = decode.decode_tracks(as_topic).drop("partition", "ts").withColumnRenamed("offset", "msg_id")
-    original = tracks.drop("received_at")
-    assert back.exceptAll(original).count() == 0
-    assert original.exceptAll(back).count() == 0
+    flattened = tracks.drop("received_at")
+    assert back.exceptAll(flattened).count() == 0
+    assert flattened.exceptAll(back).count() == 0
 
 
 def test_hourly_quality_counts_obey_their_laws(spark):
