@@ -11,9 +11,9 @@ from encore.sources import tables
 from .conftest import data_dir, duck_rows, rows_of
 
 
-@pytest.fixture(scope="module")
-def table_dir():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table_dir(request):
+    return data_dir(request.param)
 
 
 def test_distinct_tracks_per_artist_estimate(spark, table_dir):
