@@ -119,9 +119,10 @@ def dense_trend(trend_rows: DataFrame, key: str, slide=DEFAULT_SLIDE, end_tick=N
         .where(F.col("g0") <= F.col("g1"))
     )
     span = chunk_ticks * s
+    # The chunk rows are tiny, so a size-based coalesce would put them in one task.
     chunks = (
         gaps.select(key, "g1", F.explode(F.sequence(F.col("g0"), F.col("g1"), F.lit(span))).alias("c0"))
-        .repartition(key, "c0")
+        .repartition(_spread_count(gaps), key, "c0")
     )
     idle = chunks.select(
         key,
@@ -142,9 +143,17 @@ def play_trend_dense(plays: DataFrame, length=DEFAULT_LENGTH, slide=DEFAULT_SLID
     return dense_trend(play_trend(plays, length, slide), "id", slide)
 
 
+def _spread_count(df: DataFrame) -> int:
+    """Partitions for spreading a few small rows that each expand into many: an
+    explicit count, which adaptive execution leaves as it is."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _idle_rows(ranges: DataFrame, key: str, s: int) -> DataFrame:
     """Idle rows for ``(key, r0, r1)`` ranges of tick microseconds, both ends included."""
-    return ranges.where(F.col("r0") <= F.col("r1")).select(
+    spread = ranges.where(F.col("r0") <= F.col("r1")).repartition(_spread_count(ranges), key, "r0")
+    return spread.select(
         key, F.explode(F.sequence(F.col("r0"), F.col("r1"), F.lit(s))).alias("_t")
     ).select(
         F.timestamp_micros("_t").alias("tick"),
