@@ -97,6 +97,28 @@ def play_trend(plays: DataFrame, length=DEFAULT_LENGTH, slide=DEFAULT_SLIDE) ->
     return trend(plays, "id", length, slide)
 
 
+def _spread_count(df: DataFrame) -> int:
+    """Partitions for spreading a few small rows that each expand into many: an
+    explicit count, which adaptive execution leaves as it is."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _idle_rows(ranges: DataFrame, key: str, s: int) -> DataFrame:
+    """Idle rows for ``(key, r0, r1)`` ranges of tick microseconds, both ends included."""
+    spread = ranges.where(F.col("r0") <= F.col("r1")).repartition(_spread_count(ranges), key, "r0")
+    return spread.select(
+        key, F.explode(F.sequence(F.col("r0"), F.col("r1"), F.lit(s))).alias("_t")
+    ).select(
+        F.timestamp_micros("_t").alias("tick"),
+        key,
+        F.lit(0).cast("long").alias("plays"),
+        F.lit(0).cast("long").alias("prev_plays"),
+        F.lit(None).cast("long").alias("change_pct"),
+        F.lit(NEW_LABEL).alias("label"),
+    )
+
+
 def dense_trend(trend_rows: DataFrame, key: str, slide=DEFAULT_SLIDE, end_tick=None,
                 chunk_ticks: int = 4096) -> DataFrame:
     """Keep idle keys on the chart: from a key's first tick up to ``end_tick`` (by
@@ -104,7 +126,7 @@ def dense_trend(trend_rows: DataFrame, key: str, slide=DEFAULT_SLIDE, end_tick=N
     ``plays 0, prev_plays 0, change_pct NULL, 'NEW!'``.
 
     Idle rows are the gaps between a key's consecutive trend rows, found with
-    ``lead`` over that key's rows only.  Long gaps are cut into chunks of
+    ``lead`` over that key's rows only.  Long gaps are cut into ranges of
     ``chunk_ticks`` and spread over tasks before they are expanded, so a key idle
     for a week does not load one task with all its rows."""
     s = micros(slide)
@@ -119,22 +141,10 @@ def dense_trend(trend_rows: DataFrame, key: str, slide=DEFAULT_SLIDE, end_tick=N
         .where(F.col("g0") <= F.col("g1"))
     )
     span = chunk_ticks * s
-    # The chunk rows are tiny, so a size-based coalesce would put them in one task.
-    chunks = (
-        gaps.select(key, "g1", F.explode(F.sequence(F.col("g0"), F.col("g1"), F.lit(span))).alias("c0"))
-        .repartition(_spread_count(gaps), key, "c0")
-    )
-    idle = chunks.select(
-        key,
-        F.explode(F.sequence(F.col("c0"), F.least(F.col("c0") + span - s, F.col("g1")), F.lit(s))).alias("_t"),
-    ).select(
-        F.timestamp_micros("_t").alias("tick"),
-        key,
-        F.lit(0).cast("long").alias("plays"),
-        F.lit(0).cast("long").alias("prev_plays"),
-        F.lit(None).cast("long").alias("change_pct"),
-        F.lit(NEW_LABEL).alias("label"),
+    ranges = gaps.select(key, "g1", F.explode(F.sequence(F.col("g0"), F.col("g1"), F.lit(span))).alias("r0")).select(
+        key, "r0", F.least(F.col("r0") + span - s, F.col("g1")).alias("r1")
     )
+    idle = _idle_rows(ranges, key, s)
     return trend_rows.select("tick", key, "plays", "prev_plays", "change_pct", "label").unionByName(idle)
 
 
@@ -143,28 +153,6 @@ def play_trend_dense(plays: DataFrame, length=DEFAULT_LENGTH, slide=DEFAULT_SLID
     return dense_trend(play_trend(plays, length, slide), "id", slide)
 
 
-def _spread_count(df: DataFrame) -> int:
-    """Partitions for spreading a few small rows that each expand into many: an
-    explicit count, which adaptive execution leaves as it is."""
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def _idle_rows(ranges: DataFrame, key: str, s: int) -> DataFrame:
-    """Idle rows for ``(key, r0, r1)`` ranges of tick microseconds, both ends included."""
-    spread = ranges.where(F.col("r0") <= F.col("r1")).repartition(_spread_count(ranges), key, "r0")
-    return spread.select(
-        key, F.explode(F.sequence(F.col("r0"), F.col("r1"), F.lit(s))).alias("_t")
-    ).select(
-        F.timestamp_micros("_t").alias("tick"),
-        key,
-        F.lit(0).cast("long").alias("plays"),
-        F.lit(0).cast("long").alias("prev_plays"),
-        F.lit(None).cast("long").alias("change_pct"),
-        F.lit(NEW_LABEL).alias("label"),
-    )
-
-
 def rank_with_idle(trend_rows: DataFrame, idle: DataFrame, k: int) -> DataFrame:
     """Top ``k`` per tick over trend rows and idle candidate rows; where both hold a
     (tick, id), the trend row stands.  An idle row has plays 0 and no change, so

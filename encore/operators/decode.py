@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from encore.functions.coerce import as_double, as_flag, as_text, duplicate_keys_last_wins, kind, member, named_elements
 from encore.schemas import TRACK_COLUMNS
 
-RECORD_KEY = ["partition", "offset"]
-
-
 # How each track field is read from a flat track value.
 _FIELD_READERS = [
     ("album_name", as_text),
@@ -38,14 +35,6 @@ _FIELD_READERS = [
 ]
 
 
-def track_fields(v):
-    """The ten track fields of a parsed flat track ``v``, as named columns."""
-    return [
-        (named_elements(member(v, name)) if read is None else read(member(v, name))).alias(name)
-        for name, read in _FIELD_READERS
-    ]
-
-
 def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Decode every record (repeats included): partition, offset, ts and the ten fields.
 
