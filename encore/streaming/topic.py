@@ -8,7 +8,10 @@ changes nothing but makes the state bounded.
 
 ``lateness`` is how far behind the newest record a record may arrive and still
 count in its own window.  Records later than that are dropped by the watermark;
-windowed results are emitted once, after the watermark passes their end.
+windowed results are emitted once, after the watermark passes their end.  Spark
+judges a row late against the watermark of the micro-batch before the one that
+reads it, so a row is dropped only once that earlier watermark has passed it,
+and a window already emitted can never receive a row.
 """
 
 from __future__ import annotations
