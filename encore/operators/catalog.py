@@ -19,26 +19,27 @@ from encore.schemas import CATALOG_COLUMNS, CATALOG_KEY, CATALOG_VALUE_COLUMNS,
 POPULARITY_THRESHOLD = 70.0
 
 
-def artist_plays(plays: DataFrame) -> DataFrame:
-    """One row per play and position in its artists list (``ordinal`` 1-based).
+CREDIT_COLUMNS = ["id", "album_name", "popularity"]
+
+
+def artist_plays(plays: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per play and position in its artists list (``ordinal`` 1-based),
+    with the play's ``columns`` (id, album_name and popularity by default) and ts.
 
     A play without artists gives no row; a name listed twice gives two."""
+    carried = CREDIT_COLUMNS if columns is None else columns
     return plays.select(
         "partition",
         "offset",
         F.posexplode("artists").alias("_pos", "_artist"),
-        "id",
-        "album_name",
-        "popularity",
+        *carried,
         "ts",
     ).select(
         "partition",
         "offset",
         (F.col("_pos") + 1).cast("int").alias("ordinal"),
         F.col("_artist.name").alias("artist"),
-        "id",
-        "album_name",
-        "popularity",
+        *carried,
         "ts",
     )
 

@@ -23,8 +23,12 @@ def _plays(spark: SparkSession, table_dir: str, fields=None) -> DataFrame:
     return decode.plays(tables.read_topic(spark, table_dir), fields)
 
 
-def _credits(spark: SparkSession, table_dir: str) -> DataFrame:
-    return catalog.artist_plays(_plays(spark, table_dir, _CREDIT_FIELDS))
+def _credits(spark: SparkSession, table_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Artist credits carrying only ``fields`` of each play (all credit fields by
+    default), so the dedupe before the fan-out shuffles nothing else."""
+    if fields is None:
+        return catalog.artist_plays(_plays(spark, table_dir, _CREDIT_FIELDS))
+    return catalog.artist_plays(_plays(spark, table_dir, ["artists", *fields]), fields)
 
 
 def _checked(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -199,13 +203,13 @@ def chart_runs(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH
 def top_artists_per_window(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                            slide=charts.DEFAULT_SLIDE, k: int = 10) -> DataFrame:
     """The k most credited artists per sliding window."""
-    return charts.top_artists_per_window(_credits(spark, table_dir), length, slide, k)
+    return charts.top_artists_per_window(_credits(spark, table_dir, []), length, slide, k)
 
 
 def artist_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                  slide=charts.DEFAULT_SLIDE) -> DataFrame:
     """Each artist's credited plays per tick against the previous tick, labelled."""
-    return charts.trend(_credits(spark, table_dir), "artist", length, slide)
+    return charts.trend(_credits(spark, table_dir, []), "artist", length, slide)
 
 
 def album_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
@@ -234,7 +238,7 @@ def top_tracks_overall(spark: SparkSession, table_dir: str, k: int = 10) -> Data
 
 def artist_play_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Credited plays and distinct tracks per artist over the whole topic."""
-    return totals.artist_play_totals(_credits(spark, table_dir))
+    return totals.artist_play_totals(_credits(spark, table_dir, ["id"]))
 
 
 def artist_track_sets_total(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -252,7 +256,7 @@ def track_versions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def approx_distinct_tracks_per_artist(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimated distinct track ids per artist, from mergeable HLL sketches."""
-    return sketches.approx_distinct_tracks_per_artist(_credits(spark, table_dir))
+    return sketches.approx_distinct_tracks_per_artist(_credits(spark, table_dir, ["id"]))
 
 
 def approx_top_tracks(spark: SparkSession, table_dir: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
