@@ -97,6 +97,23 @@ def start_play_trend(spark: SparkSession, source: LandedFiles, out: str, checkpo
     return _start(charts.play_trend(plays, length, slide), checkpoint, trigger, out=out)
 
 
+def start_album_trend(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
+                      length=charts.DEFAULT_LENGTH, slide=charts.DEFAULT_SLIDE,
+                      lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+    """Each album's plays per tick against the previous tick, emitted once per tick."""
+    plays = stream_plays(source.topic(spark), ["album_name"], lateness)
+    return _start(charts.trend(plays, "album_name", length, slide), checkpoint, trigger, out=out)
+
+
+def start_artist_trend(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
+                       length=charts.DEFAULT_LENGTH, slide=charts.DEFAULT_SLIDE,
+                       lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+    """Each artist's credited plays per tick against the previous tick."""
+    plays = stream_plays(source.topic(spark), ["artists"], lateness)
+    credits = catalog.artist_plays(plays, [])
+    return _start(charts.trend(credits, "artist", length, slide), checkpoint, trigger, out=out)
+
+
 def start_artist_track_sets(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
                             every=charts.DEFAULT_EVERY, lateness: str = DEFAULT_LATENESS,
                             trigger: dict | None = None) -> StreamingQuery:

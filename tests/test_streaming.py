@@ -192,3 +192,13 @@ def test_catalog_job_side_outputs_equal_batch(spark, work):
     want = catalog.catalog_upsert(spark.read.parquet(snap), decode.decode_values(end_play).unionByName(
         decode.decode_values(topic(spark, [(p, o, at(s_), json.dumps(t)) for f in FILES for p, o, s_, t in f]))))
     assert _rows(jobs.read_catalog(spark, f"{work}/catalog")) == _rows(want)
+
+
+def test_album_and_artist_trend_streams_equal_batch(spark, work):
+    src = _landed_all(spark, f"{work}/landed")
+    _run(jobs.start_album_trend(spark, src, f"{work}/albums", f"{work}/cp-a"))
+    _run(jobs.start_artist_trend(spark, src, f"{work}/artists", f"{work}/cp-r"))
+    plays = _batch_plays(spark, ["album_name", "artists"])
+    assert _rows(jobs.read_sink(spark, f"{work}/albums")) == _rows(charts.trend(plays, "album_name"))
+    credits = catalog.artist_plays(plays, [])
+    assert _rows(jobs.read_sink(spark, f"{work}/artists")) == _rows(charts.trend(credits, "artist"))
