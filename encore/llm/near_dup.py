@@ -25,7 +25,7 @@ BANDS, ROWS = 24, 5
 SAMPLES = BANDS * ROWS
 #: Shingles in at least this share of all documents weigh less than the others, down to a half.
 COMMON_SHARE = 0.01
-LEADERS_GROWTH = 16
+LEADERS = 16
 
 _HASH_BITS = 44
 _SLOTS = 1 << 22
@@ -218,29 +218,26 @@ def _linked(pairs: DataFrame, profiles: DataFrame, weights, least: float) -> Dat
 def _links(members: DataFrame, profiles: DataFrame, weights, least: float) -> DataFrame:
     """Verified links that join the similar texts of each bucket.
 
-    Every member is compared with the first member of its bucket.  Members not linked
-    to it form the bucket of the next pass, which compares with more first members, until
-    no bucket holds two texts that wait.  So a bucket of similar texts costs one
-    comparison each, and dissimilar ones still meet."""
-    found, leaders = None, 1
-    while True:
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        if leaders == 1:
-            first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-        else:
-            first = members.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("id").alias("a"))
-        first = materialize(first)
-        rows = materialize(members.join(first, "bucket").where("id > a").select("bucket", "a", F.col("id").alias("b")))
-        new = materialize(_linked(rows.select("a", "b").distinct(), profiles, weights, least))
-        found = new if found is None else found.union(new)
-        done = rows.join(new, ["a", "b"]).select("bucket", F.col("b").alias("id")).distinct()
-        waiting = rows.select("bucket", F.col("b").alias("id")).distinct().join(done, ["bucket", "id"], "left_anti")
-        if leaders > 1:
-            waiting = waiting.join(first.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti")
-        members = materialize(waiting)
-        if members.groupBy("bucket").count().where("count > 1").isEmpty():
-            return found
-        leaders *= LEADERS_GROWTH
+    Every member is compared with the first member of its bucket, which joins a group
+    of copies at one comparison each.  Of the classes that a bucket still holds apart,
+    the first members are then compared with each other, some leaders at a time."""
+    first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
+    rows = materialize(members.join(materialize(first), "bucket").where("id > a").select("bucket", "a", F.col("id").alias("b")))
+    found = materialize(_linked(rows.select("a", "b").distinct(), profiles, weights, least))
+
+    classes = materialize(components(found))
+    apart = (rows.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
+             .withColumn("class", F.coalesce("class_b", "b")).where(F.coalesce("class_a", "a") != F.col("class")))
+    members = materialize(apart.groupBy("bucket", "class").agg(F.min("b").alias("id")).select("bucket", "id"))
+    leaders = LEADERS
+    while not members.groupBy("bucket").count().where("count > 1").isEmpty():
+        ranked = materialize(members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))))
+        first = ranked.where(F.col("rank") <= leaders).select("bucket", F.col("id").alias("a"))
+        pairs = ranked.join(first, "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
+        found = found.union(materialize(_linked(pairs, profiles, weights, least)))
+        members = ranked.where(F.col("rank") > leaders).select("bucket", "id")
+        leaders *= LEADERS
+    return found
 
 
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
