@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, language, near_dup, packing, secrets
+from encore.llm import decontaminate, html_text, language, near_dup, packing, pii, secrets, warc
 from encore.llm.spans import of_kinds, spans_text
 from encore.llm.tables import read
+from encore.plans.workspace import fresh_dir
 
 
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -40,3 +41,25 @@ def secret_findings(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document with the smallest id among its exact and near copies."""
     return near_dup.duplicate_classes(read(spark, table_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in each document."""
+    found = pii.find_personal_data(read(spark, table_dir, "documents"))
+    spans = F.col("pii_spans")
+    return found.select(
+        "doc_id", *(F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(spans_text(of_kinds(spans, *pii.KINDS)), 256).alias("base_sha256"), spans_text(spans).alias("spans"))
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_text(read(spark, table_dir, "pages"))
+
+
+def capture_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All pages written to archives, and the ordered history of their captures."""
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(read(spark, table_dir, "pages"), folder)
+    return warc.capture_history(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive")
