@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, html_text, language, near_dup, packing, pii, secrets, warc
+from encore.llm import decontaminate, embedding_dup, html_text, language, near_dup, packing, pii, secrets, warc
 from encore.llm.spans import of_kinds, spans_text
 from encore.llm.tables import read
 from encore.plans.workspace import fresh_dir
@@ -63,3 +63,8 @@ def capture_history(spark: SparkSession, table_dir: str) -> DataFrame:
     warc.write_archives(read(spark, table_dir, "pages"), folder)
     return warc.capture_history(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive")
+
+
+def near_duplicate_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each embedding with its links to others of its label, and the component they form."""
+    return embedding_dup.linked_vectors(read(spark, table_dir, "embeddings"))
