@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, embedding_dup, html_text, language, near_dup, packing, pii, secrets, warc
+from encore.llm import decontaminate, embedding_dup, html_text, language, near_dup, packing, pii, secrets, substring_dup, warc
 from encore.llm.spans import of_kinds, spans_text
 from encore.llm.tables import read
 from encore.plans.workspace import fresh_dir
@@ -68,3 +68,8 @@ def capture_history(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each embedding with its links to others of its label, and the component they form."""
     return embedding_dup.linked_vectors(read(spark, table_dir, "embeddings"))
+
+
+def repeated_passages_removed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    return substring_dup.remove_repeated(read(spark, table_dir, "documents")).drop("kept")
