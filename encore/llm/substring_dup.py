@@ -23,9 +23,11 @@ from encore.plans.workspace import fresh_dir
 
 LENGTH = 50
 #: Bytes that decide the sampled place, and a suffix's bucket.
-SEED = 18
+SEED = 22
 SLICE_BYTES = 1 << 20
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _BYTE = np.random.default_rng(21).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
@@ -111,9 +113,15 @@ def _single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
-    folder = fresh_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    """``df`` written to the shared folder and read back; its shuffle files go at once."""
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.parquet(folder)
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
@@ -129,8 +137,8 @@ def repeated_places(texts: DataFrame) -> DataFrame:
 
     open_places = shared.where("NOT repeated").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     strings = texts.join(open_places, "doc_id").mapInPandas(_single, "doc_id long, at long, string long")
-    found = (strings.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("string")))
-             .where("doc_id > first_doc").select("doc_id", (F.shiftleft("at", 32) + 1).alias("place")))
+    found = _written(strings.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("string")))
+                     .where("doc_id > first_doc").select("doc_id", (F.shiftleft("at", 32) + 1).alias("place")), "strings")
     return (shared.where("repeated").select("doc_id", "place").unionByName(found)
             .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
