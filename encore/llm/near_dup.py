@@ -25,7 +25,7 @@ BANDS, ROWS = 24, 5
 SAMPLES = BANDS * ROWS
 #: Shingles in at least this share of all documents weigh less than the others, down to a half.
 COMMON_SHARE = 0.01
-LEADERS = 16
+NEARBY = 4
 
 _HASH_BITS = 44
 _SLOTS = 1 << 22
@@ -218,26 +218,27 @@ def _linked(pairs: DataFrame, profiles: DataFrame, weights, least: float) -> Dat
 def _links(members: DataFrame, profiles: DataFrame, weights, least: float) -> DataFrame:
     """Verified links that join the similar texts of each bucket.
 
-    Every member is compared with the first member of its bucket, which joins a group
-    of copies at one comparison each.  Of the classes that a bucket still holds apart,
-    the first members are then compared with each other, some leaders at a time."""
-    first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
-    rows = materialize(members.join(materialize(first), "bucket").where("id > a").select("bucket", "a", F.col("id").alias("b")))
+    Every member is compared with the most central member of its bucket, the one whose
+    buckets hold the most texts: edited copies of one text resemble it more than each
+    other.  This joins a group of copies at one comparison each.  A bucket may still hold
+    several classes: all of a few, or unrelated texts around one common passage.  One
+    member of each is compared with the ``NEARBY`` next ones, in order of another band,
+    which similar texts mostly share as well."""
+    central = members.groupBy("id").agg(F.sum("size").alias("score"))
+    leader = F.max_by("id", F.struct("score", -F.col("id"))).alias("a")
+    first = materialize(members.join(central, "id").groupBy("bucket").agg(leader))
+    rows = materialize(members.join(first, "bucket").where("id <> a").select("bucket", "a", F.col("id").alias("b"), "other"))
     found = materialize(_linked(rows.select("a", "b").distinct(), profiles, weights, least))
 
     classes = materialize(components(found))
     apart = (rows.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
              .withColumn("class", F.coalesce("class_b", "b")).where(F.coalesce("class_a", "a") != F.col("class")))
-    members = materialize(apart.groupBy("bucket", "class").agg(F.min("b").alias("id")).select("bucket", "id"))
-    leaders = LEADERS
-    while not members.groupBy("bucket").count().where("count > 1").isEmpty():
-        ranked = materialize(members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id"))))
-        first = ranked.where(F.col("rank") <= leaders).select("bucket", F.col("id").alias("a"))
-        pairs = ranked.join(first, "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
-        found = found.union(materialize(_linked(pairs, profiles, weights, least)))
-        members = ranked.where(F.col("rank") > leaders).select("bucket", "id")
-        leaders *= LEADERS
-    return found
+    one = apart.groupBy("bucket", "class").agg(F.min("b").alias("id"), F.min_by("other", "b").alias("other"))
+    order = Window.partitionBy("bucket").orderBy("other", "id")
+    following = F.array_compact(F.array(*[F.lead("id", k).over(order) for k in range(1, NEARBY + 1)]))
+    pairs = one.select("id", following.alias("following")).select(F.col("id").alias("a"), F.explode("following").alias("b"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return found.union(_linked(pairs, profiles, weights, least))
 
 
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -262,10 +263,10 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_column: str
     copies = materialize(worded.groupBy("digest").agg(F.min("id").alias("first")))
     distinct = worded.join(copies, "digest")
     members = (distinct.where("id = first").dropDuplicates(["id", "digest"])
-               .select("id", F.posexplode("bands").alias("band", "value"))
-               .select("id", F.xxhash64("band", "value").alias("bucket")))
-    shared = materialize(members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("bucket"))
-    members = materialize(members.join(shared, "bucket").distinct())
+               .select("id", "bands", F.posexplode("bands").alias("band", "value"))
+               .select("id", F.xxhash64("band", "value").alias("bucket"), F.get("bands", (F.col("band") + 1) % BANDS).alias("other")))
+    shared = materialize(members.distinct().groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = materialize(members.distinct().join(shared, "bucket"))
     wanted = materialize(members.select("id").distinct())
     profiles = materialize(texts.join(wanted, "id").select("id", profile("text").alias("profile")).dropDuplicates(["id"]))
     links = _links(members, profiles, weights, least).union(
