@@ -22,7 +22,8 @@ from encore.sources.checkpoints import materialize
 
 CAPACITY = 2048
 RANK_BLOCKS = 256
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
+DOCUMENTS_AT_ONCE = 250
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
@@ -89,8 +90,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at: at + 2000]
+            for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part = batch.iloc[at: at + DOCUMENTS_AT_ONCE]
                 rows = [(doc, k // width, k // 4, min(width, len(ids) - k) // 4, zlib.crc32(ids[k: k + width]))
                         for doc, ids in zip(part["doc_id"].tolist(),
                                             (ids + end for ids in encoder.encode(part["text"].tolist())))
