@@ -157,7 +157,8 @@ def is_popular(popularity, threshold: float = POPULARITY_THRESHOLD):
 
 def popular_tracks(catalog: DataFrame, threshold: float = POPULARITY_THRESHOLD) -> DataFrame:
     """Catalog rows with popularity strictly above ``threshold``, unchanged."""
-    return catalog.where(is_popular("popularity", threshold))
+    popularity = F.col("popularity")
+    return catalog.where((popularity > F.lit(float(threshold))) & ~F.isnan(popularity))
 
 
 def catalog_changes(snapshot: DataFrame, writes: DataFrame) -> DataFrame:

@@ -160,7 +160,9 @@ def rank_with_idle(trend_rows: DataFrame, idle: DataFrame, k: int) -> DataFrame:
     label follows from the change.  One shuffle by tick serves the dedupe (a hash
     aggregate on longs) and the ranking."""
     cols = ["tick", "id", "plays", "change_pct"]
-    both = trend_rows.select(*cols).unionByName(idle.select(*cols)).repartition("tick")
+    # A trend row that k others outrank can't chart, and neither can an idle copy of it.
+    leading = top_k(trend_rows.select(*cols), "tick", [F.desc("plays"), F.asc("id")], k)
+    both = leading.select(*cols).unionByName(idle.select(*cols)).repartition("tick")
     kept = both.groupBy("tick", "id").agg(F.max("plays").alias("plays"), F.max("change_pct").alias("change_pct"))
     labelled = kept.select("tick", "id", "plays", trend_label(F.col("change_pct")).alias("label"))
     return top_chart(labelled, k)
@@ -193,6 +195,8 @@ def dense_top_chart(trend_rows: DataFrame, slide=DEFAULT_SLIDE, k: int = 10, blo
         F.col("kth").isNull() | (F.col("n") < k) | (F.col("id") < F.col("kth"))
     )
     block_end = (F.col("b") + 1) * blk - s
+    # Of the ids first seen on one tick, only the k smallest can ever fill an idle rank.
+    new = top_k(new, "ft", [F.asc("id")], k)
     ranges = before.select(
         "id", (F.col("b") * blk).alias("r0"), F.least(block_end, end_us).alias("r1")
     ).unionByName(new.select("id", F.col("ft").alias("r0"), F.least(block_end, end_us).alias("r1")))

@@ -29,30 +29,22 @@ def table_path(table_dir: str, table: str) -> str:
     return os.path.join(table_dir, f"{table}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
-
-    Decoding JSON is CPU-bound, and a landing of a few large files (one Parquet
-    row group each) would otherwise be parsed by a few tasks.  Round-robin
-    repartitioning costs one shuffle of the raw rows and only happens when the
-    input is that small; a landing of many files keeps its scan as it is."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
     """Read one landed table of ``table_dir`` with its declared schema."""
     return spark.read.schema(_SCHEMAS[table]).parquet(table_path(table_dir, table))
 
 
-def read_topic(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spread(read_table(spark, table_dir, TRACK_TOPIC))
+def read_topic(spark: SparkSession, table_dir: str, tasks: int | None = None) -> DataFrame:
+    """Landed topic records.  ``tasks`` deals the rows of a landing in a few large files
+    over so many tasks, at the price of a shuffle."""
+    rows = read_table(spark, table_dir, TRACK_TOPIC)
+    return rows.repartition(tasks) if tasks else rows
 
 
-def read_envelopes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spread(read_table(spark, table_dir, LISTEN_ENVELOPES))
+def read_envelopes(spark: SparkSession, table_dir: str, tasks: int | None = None) -> DataFrame:
+    """Landed listen messages; ``tasks`` as in :func:`read_topic`."""
+    rows = read_table(spark, table_dir, LISTEN_ENVELOPES)
+    return rows.repartition(tasks) if tasks else rows
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -277,7 +277,7 @@ def _album_totals(state: str, out: str):
 
 
 def start_album_play_totals(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
-                            lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                            lateness: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Running plays, distinct tracks and first/last play per album, as a versioned
     table at ``out`` updated after every micro-batch.  Distinct tracks need the
     (album, id) pairs seen so far, kept as versioned state beside the checkpoint."""
@@ -309,7 +309,7 @@ def _track_totals(out: str):
 
 
 def start_track_play_totals(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
-                            lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                            lateness: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Running plays and first/last play per track id with the popularity, name and
     album of its latest play by ``(ts, partition, offset)``: a late record updates
     counts but replaces those values only if it is the latest."""

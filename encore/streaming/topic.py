@@ -23,9 +23,15 @@ from encore.operators.decode import decode_values
 DEFAULT_LATENESS = "1 day"
 
 
-def stream_plays(records: DataFrame, fields: list[str], lateness: str = DEFAULT_LATENESS,
+def stream_plays(records: DataFrame, fields: list[str], lateness: str | None = DEFAULT_LATENESS,
                  on_malformed: str = "fail") -> DataFrame:
-    """Deduplicated, decoded plays with ``partition, offset, ts`` and ``fields``."""
+    """Deduplicated, decoded plays with ``partition, offset, ts`` and ``fields``.
+
+    With ``lateness=None`` no record is too late: results that close no window (running
+    totals) count them all, and the dedupe state keeps every record's partition and offset."""
+    if lateness is None:
+        decoded = decode_values(records, on_malformed).select("partition", "offset", "ts", *fields)
+        return decoded.dropDuplicates(["partition", "offset"])
     watermarked = records.withWatermark("ts", lateness)
     decoded = decode_values(watermarked, on_malformed).select("partition", "offset", "ts", *fields)
     return decoded.dropDuplicates(["partition", "offset", "ts"])

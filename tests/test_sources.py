@@ -1,20 +1,14 @@
-"""Scale guards of the readers: small landings are spread, large ones keep their
-splits; lineage cuts go to the shared checkpoint folder."""
+"""The readers keep a landing's scan as it is unless the caller asks for more tasks."""
 
-from encore.sources.checkpoints import materialize, shared_root
-from encore.sources.tables import spread
+import os
 
+from encore.sources.tables import read_topic
+from tests.conftest import data_dir
 
-def test_spread_only_touches_scans_with_too_few_splits(spark):
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == slots
-    many = spark.range(1000, numPartitions=slots * 2)
-    assert spread(many).rdd.getNumPartitions() == slots * 2
-    assert sorted(r.id for r in spread(one).collect()) == list(range(1000))
 
-
-def test_materialize_checkpoints_under_the_shared_folder(spark):
-    df = materialize(spark.range(10).selectExpr("id * 2 AS x"))
-    assert sorted(r.x for r in df.collect()) == list(range(0, 20, 2))
-    assert shared_root(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
+def test_rows_are_dealt_only_on_request(spark):
+    folder = data_dir("sf0.001")
+    assert os.path.isdir(folder)
+    plain, dealt = read_topic(spark, folder), read_topic(spark, folder, tasks=5)
+    assert "Exchange" not in plain._jdf.queryExecution().executedPlan().toString()
+    assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == plain.count()

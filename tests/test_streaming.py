@@ -202,3 +202,16 @@ def test_album_and_artist_trend_streams_equal_batch(spark, work):
     assert _rows(jobs.read_sink(spark, f"{work}/albums")) == _rows(charts.trend(plays, "album_name"))
     credits = catalog.artist_plays(plays, [])
     assert _rows(jobs.read_sink(spark, f"{work}/artists")) == _rows(charts.trend(credits, "artist"))
+
+
+def test_running_totals_count_records_that_land_days_late(spark, tmp_path):
+    from encore.streaming import jobs as streams
+
+    value = '{"id": "T1", "album_name": "A"}'
+    landing = str(tmp_path / "landing")
+    topic(spark, [(0, 2, at(400_000), value), (0, 3, at(400_001), value)]).coalesce(1).write.mode("append").parquet(landing)
+    source, out, checkpoint = streams.LandedFiles(landing), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    streams.start_track_play_totals(spark, source, out, checkpoint).awaitTermination()
+    topic(spark, [(0, 0, at(0), value), (0, 1, at(1), value), (0, 3, at(400_001), value)]).coalesce(1).write.mode("append").parquet(landing)
+    streams.start_track_play_totals(spark, source, out, checkpoint).awaitTermination()
+    assert [row.plays for row in streams.read_table(spark, out).collect()] == [4]
