@@ -22,7 +22,8 @@ from encore.sources.checkpoints import materialize
 
 CAPACITY = 2048
 RANK_BLOCKS = 256
-CACHED_WORDS = 400_000
+#: Words remembered in each of two generations; those still in use move on to the newer one.
+CACHED_WORDS = 450_000
 DOCUMENTS_AT_ONCE = 250
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,6 +42,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
@@ -54,8 +56,11 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = set().union(*words).difference(self.known)
+        kept = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(kept)
+        new.difference_update(kept)
         parts = {word: self._parts(word) for word in new}
         unseen = list({part for several in parts.values() for part in several}.difference(self.known))
         for word, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
