@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.timing import interval, micros
-from encore.schemas import CATALOG_COLUMNS, CATALOG_KEY, CATALOG_VALUE_COLUMNS, TRACK_COLUMNS
+from encore.schemas import CATALOG, CATALOG_COLUMNS, CATALOG_KEY, CATALOG_VALUE_COLUMNS, TRACK_COLUMNS
+from encore.sources.changes import ChangingTable
 
 POPULARITY_THRESHOLD = 70.0
 
@@ -105,48 +106,44 @@ def catalog_writes(plays: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog(catalog: DataFrame | None, writes: DataFrame, keep_order: bool = False) -> DataFrame:
+def current_rows(rows: DataFrame) -> DataFrame:
+    """One row per key of ``rows`` (as :func:`catalog_writes` gives them): that of its
+    greatest ``(written_at, partition, offset)``.  Rows without an offset were exported,
+    not written, and lose to any write."""
+    written = F.col("offset").isNotNull()
+    order = F.struct(written.alias("written"), F.when(written, F.col("written_at")).alias("at"), "partition", "offset")
+    last = F.max_by(F.struct(*CATALOG_VALUE_COLUMNS, "written_at", "partition", "offset"), order)
+    return rows.groupBy(*CATALOG_KEY).agg(last.alias("_last")).select(*CATALOG_KEY, "_last.*")
+
+
+def catalog_table(root: str) -> ChangingTable:
+    """The stored catalog at ``root``.  Its rows keep the identity of the record that wrote
+    them, so later writes, late ones too, find their place."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CATALOG.fields)
+    return ChangingTable(root, f"{columns}, partition int, offset bigint", current_rows)
+
+
+def upsert_catalog(catalog: DataFrame | None, writes: DataFrame) -> DataFrame:
     """Apply ``writes`` (from :func:`catalog_writes`) to ``catalog``.
 
     Each written key takes the values of its greatest ``(written_at, partition,
     offset)`` write; keys nobody writes keep their row unchanged, nulls and NaN
     included.  Applying the same writes twice, or in any order, gives the same
-    table.  With ``keep_order`` the result also carries ``partition`` and
-    ``offset`` of each row's winning write (NULL for rows never written), so it
-    can be merged again later, as a stream does batch after batch."""
-    value_cols = CATALOG_VALUE_COLUMNS + ["written_at"]
-    new = writes.select(
-        *CATALOG_KEY,
-        F.struct(*value_cols).alias("_row"),
-        F.struct(F.lit(1).alias("src"), "written_at", "partition", "offset").alias("_order"),
-    )
+    table."""
     if catalog is not None:
-        old = catalog.select(
-            *CATALOG_KEY,
-            F.struct(*value_cols).alias("_row"),
-            F.struct(
-                F.lit(0).alias("src"),
-                F.lit(None).cast("timestamp").alias("written_at"),
-                F.lit(None).cast("int").alias("partition"),
-                F.lit(None).cast("long").alias("offset"),
-            ).alias("_order"),
-        )
-        new = old.unionByName(new)
-    merged = new.groupBy(*CATALOG_KEY).agg(F.max_by(F.struct("_row", "_order"), "_order").alias("_m"))
-    cols = [F.col(f"_m._row.{c}").alias(c) for c in value_cols]
-    if keep_order:
-        cols += [F.col("_m._order.partition").alias("partition"), F.col("_m._order.offset").alias("offset")]
-    return merged.select(*CATALOG_KEY, *cols)
+        never = [F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset")]
+        writes = catalog.select(*CATALOG_COLUMNS, *never).unionByName(writes)
+    return current_rows(writes).select(*CATALOG_COLUMNS)
 
 
 def catalog_upsert(catalog: DataFrame, plays: DataFrame) -> DataFrame:
     """The catalog after every play is merged into it."""
-    return upsert_catalog(catalog, catalog_writes(plays)).select(*CATALOG_COLUMNS)
+    return upsert_catalog(catalog, catalog_writes(plays))
 
 
 def catalog_latest(plays: DataFrame) -> DataFrame:
     """The catalog built from plays alone: the latest row per artist and track id."""
-    return upsert_catalog(None, catalog_writes(plays)).select(*CATALOG_COLUMNS)
+    return upsert_catalog(None, catalog_writes(plays))
 
 
 def is_popular(popularity, threshold: float = POPULARITY_THRESHOLD):

@@ -1,40 +1,42 @@
-"""Idempotent per-micro-batch writes for ``foreachBatch`` sinks.
-
-A micro-batch may run again after a failure, with the same input and the same
-id.  Outputs are therefore keyed by the batch id: appended rows go to
-``<out>/batch=<id>`` and tables that evolve go to version ``<id> + 1`` (see
-:mod:`encore.sources.snapshots`), each written with overwrite so a replay
-replaces its own earlier attempt.  State carried between batches is read from
-the greatest committed version before the batch's own.
+"""Exactly-once writes for ``foreachBatch`` sinks.
+
+A micro-batch may run again after a failure, with the same input and the same id, and ids
+start at 0 again under a new checkpoint.  Rows are therefore written under the name of the
+run, which lives as long as its checkpoint, and the batch id.  Readers take committed
+folders only, so they see a micro-batch whole or not at all.
+
+State that only the query itself reads lies beside its checkpoint, one version per
+micro-batch; a replay starts from the version before its own and writes its own anew.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.sources import snapshots
+from encore.sources.changes import committed_parts, part_name, write_part
 
 
-def batch_path(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch={batch_id}"
+def run_of(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the run that keeps its progress under ``checkpoint``."""
+    root = f"{checkpoint.rstrip('/')}/run"
+    if snapshots.current_version(spark, root) is None:
+        snapshots.write_next_version(spark.createDataFrame([(uuid.uuid4().hex,)], "run string"), root)
+    return snapshots.read_current(spark, root, "run string").first()["run"]
 
 
-def write_batch_rows(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", **options) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(batch_path(out, batch_id))
+def write_batch_rows(df: DataFrame, out: str, run: str, batch_id: int, fmt: str = "parquet", **options) -> None:
+    """Append one micro-batch's rows to ``out``, unless an earlier attempt has."""
+    if not committed_parts(df.sparkSession, f"{out.rstrip('/')}/{part_name(run, batch_id)}-*"):
+        write_part(df, out, run, batch_id, fmt, **options)
 
 
 def read_batches(spark: SparkSession, out: str, schema, fmt: str = "parquet", **options) -> DataFrame:
-    """All rows written by :func:`write_batch_rows`, without the batch column."""
-    reader = spark.read.format(fmt).schema(schema)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    names = [f.name for f in schema.fields] if hasattr(schema, "fields") else None
-    df = reader.option("basePath", out).load(f"{out.rstrip('/')}/batch=*")
-    return df.select(*names) if names else df
+    """All rows committed by :func:`write_batch_rows`."""
+    paths = committed_parts(spark, f"{out.rstrip('/')}/*")
+    return spark.read.format(fmt).schema(schema).options(**options).load(paths) if paths else spark.createDataFrame([], schema)
 
 
 def state_before(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:

@@ -11,8 +11,8 @@ Windowed results use append mode behind the watermark of
 :mod:`encore.streaming.topic`: each window is written once, with its final
 count, by an exactly-once file sink.  Results that need a whole tick at once
 (rankings, idle tracks) or a table that changes (totals, the catalog) are
-written from ``foreachBatch`` by the idempotent helpers of
-:mod:`encore.streaming.batches`.
+written from ``foreachBatch``: rows by :mod:`encore.streaming.batches`, tables by
+:mod:`encore.sources.changes`.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from encore import schemas
 from encore.operators import catalog, charts, ingest, totals
 from encore.operators.decode import decode_values
 from encore.sources import kafka, snapshots, tables
-from encore.streaming.batches import read_batches, state_before, write_batch_rows, write_state
+from encore.sources.changes import ChangingTable
+from encore.streaming.batches import read_batches, run_of, state_before, write_batch_rows, write_state
 from encore.streaming.topic import DEFAULT_LATENESS, stream_plays
 
 
@@ -129,9 +130,9 @@ def read_sink(spark: SparkSession, out: str) -> DataFrame:
 # Rankings and idle tracks, a tick at a time ------------------------------------------
 
 
-def _ranked_batches(out: str, k: int):
+def _ranked_batches(out: str, run: str, k: int):
     def write(trend_rows: DataFrame, batch_id: int) -> None:
-        write_batch_rows(charts.top_chart(trend_rows, k), out, batch_id)
+        write_batch_rows(charts.top_chart(trend_rows, k), out, run, batch_id)
 
     return write
 
@@ -143,7 +144,7 @@ def start_top_chart(spark: SparkSession, source: LandedFiles, out: str, checkpoi
     so each ranking sees all of its tick's rows."""
     plays = stream_plays(source.topic(spark), ["id"], lateness)
     return _start(charts.play_trend(plays, length, slide), checkpoint, trigger,
-                  batch_fn=_ranked_batches(out, k))
+                  batch_fn=_ranked_batches(out, run_of(spark, checkpoint), k))
 
 
 TREND_SCHEMA = "tick timestamp, id string, plays bigint, prev_plays bigint, change_pct bigint, label string"
@@ -168,8 +169,8 @@ class _DenseTrend:
     every id seen and its first tick.  State is versioned per micro-batch under
     ``state``, so a replayed batch starts from the same state."""
 
-    def __init__(self, out: str, state: str, slide, k: int | None):
-        self.out, self.state, self.slide, self.k = out, state.rstrip("/"), slide, k
+    def __init__(self, out: str, run: str, state: str, slide, k: int | None):
+        self.out, self.run, self.state, self.slide, self.k = out, run, state, slide, k
 
     def _anchors(self, ids: DataFrame, prev_h) -> DataFrame:
         return ids.select(
@@ -188,12 +189,13 @@ class _DenseTrend:
 
     def __call__(self, trend_rows: DataFrame, batch_id: int) -> None:
         spark = trend_rows.sparkSession
-        if trend_rows.isEmpty():
-            return
         rows = trend_rows.select("tick", "id", "plays", "prev_plays", "change_pct", "label").persist()
+        newest = rows.agg(F.max("tick")).first()[0]
+        if newest is None:
+            rows.unpersist()
+            return
         horizon = state_before(spark, f"{self.state}/horizon", batch_id, _HORIZON_SCHEMA)
         prev_h = horizon.first()["horizon"] if horizon is not None else None
-        newest = rows.agg(F.max("tick")).first()[0]
         new_h = max(newest, prev_h) if prev_h is not None else newest
         if self.k:
             smallest = state_before(spark, f"{self.state}/smallest", batch_id, "id string")
@@ -207,12 +209,12 @@ class _DenseTrend:
                 candidates = smallest.unionByName(new_small).distinct()
                 everyone = smallest.unionByName(ids).distinct()
             filled = self._filled(rows.join(candidates, "id", "left_semi"), smallest, prev_h, new_h)
-            write_batch_rows(charts.rank_with_idle(rows, filled, self.k), self.out, batch_id)
+            write_batch_rows(charts.rank_with_idle(rows, filled, self.k), self.out, self.run, batch_id)
             write_state(everyone.orderBy("id").limit(self.k), f"{self.state}/smallest", batch_id)
         else:
             seen = state_before(spark, f"{self.state}/seen", batch_id, _SEEN_SCHEMA)
             write_batch_rows(self._filled(rows, seen.select("id") if seen is not None else None, prev_h, new_h),
-                             self.out, batch_id)
+                             self.out, self.run, batch_id)
             firsts = rows.groupBy("id").agg(F.min("tick").alias("first_tick"))
             if seen is not None:
                 firsts = seen.unionByName(firsts).groupBy("id").agg(F.min("first_tick").alias("first_tick"))
@@ -224,9 +226,9 @@ class _DenseTrend:
 def start_play_trend_dense(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
                            length=charts.DEFAULT_LENGTH, slide=charts.DEFAULT_SLIDE,
                            lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    """The chart trend with idle tracks kept, as rows of ``out/batch=<id>``."""
+    """The chart trend with idle tracks kept; :func:`read_batch_rows` reads ``out``."""
     plays = stream_plays(source.topic(spark), ["id"], lateness)
-    fn = _DenseTrend(out, f"{checkpoint.rstrip('/')}/dense-state", slide, None)
+    fn = _DenseTrend(out, run_of(spark, checkpoint), f"{checkpoint.rstrip('/')}/dense-state", slide, None)
     return _start(charts.play_trend(plays, length, slide), checkpoint, trigger, batch_fn=fn)
 
 
@@ -236,7 +238,7 @@ def start_chart_job(spark: SparkSession, source: LandedFiles, out: str, checkpoi
     """The chart job: sliding plays per track, change against the previous tick,
     idle tracks carried across ticks, top ``k`` per tick."""
     plays = stream_plays(source.topic(spark), ["id"], lateness)
-    fn = _DenseTrend(out, f"{checkpoint.rstrip('/')}/dense-state", slide, k)
+    fn = _DenseTrend(out, run_of(spark, checkpoint), f"{checkpoint.rstrip('/')}/dense-state", slide, k)
     return _start(charts.play_trend(plays, length, slide), checkpoint, trigger, batch_fn=fn)
 
 
@@ -246,66 +248,52 @@ def read_batch_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 # Running totals -----------------------------------------------------------------------
 
-_ALBUM_PAIRS = "album_name string, id string, plays bigint, first_play timestamp, last_play timestamp"
-ALBUM_TOTALS_SCHEMA = "album_name string, plays bigint, tracks bigint, first_play timestamp, last_play timestamp"
-TRACK_TOTALS_SCHEMA = (
-    "id string, plays bigint, first_play timestamp, last_play timestamp, popularity double, name string, "
-    "album_name string, ts timestamp, partition int, offset bigint"
-)
+_LATEST = "ts timestamp, partition int, offset bigint, popularity double, name string, album_name string"
 
 
-def _album_totals(state: str, out: str):
-    def merge(plays: DataFrame, batch_id: int) -> None:
-        if plays.isEmpty():
-            return
-        spark = plays.sparkSession
-        pairs = plays.groupBy("album_name", "id").agg(
-            F.count(F.lit(1)).alias("plays"), F.min("ts").alias("first_play"), F.max("ts").alias("last_play"))
-        prev = state_before(spark, state, batch_id, _ALBUM_PAIRS)
-        if prev is not None:
-            pairs = prev.unionByName(pairs).groupBy("album_name", "id").agg(
-                F.sum("plays").alias("plays"), F.min("first_play").alias("first_play"),
-                F.max("last_play").alias("last_play"))
-        write_state(pairs, state, batch_id)
-        merged = state_before(spark, state, batch_id + 1, _ALBUM_PAIRS)
-        table = merged.groupBy("album_name").agg(
-            F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("tracks"),
-            F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"))
-        write_state(table, out, batch_id)
-
-    return merge
+def _summed(key: list[str], *more):
+    """Merge counted plays by ``key``."""
+    return lambda rows: rows.groupBy(*key).agg(
+        F.sum("plays").alias("plays"), F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"), *more)
+
+
+def _album_tracks(out: str) -> ChangingTable:
+    """Plays per album and track: an album's distinct tracks are its rows."""
+    return ChangingTable(out, "album_name string, id string, plays bigint, first_play timestamp, last_play timestamp",
+                         _summed(["album_name", "id"]))
+
+
+def _track_plays(out: str) -> ChangingTable:
+    return ChangingTable(out, f"id string, plays bigint, first_play timestamp, last_play timestamp, latest struct<{_LATEST}>",
+                         _summed(["id"], F.max("latest").alias("latest")))
+
+
+def _start_totals(spark: SparkSession, plays: DataFrame, table: ChangingTable, checkpoint: str, trigger) -> StreamingQuery:
+    """Count plays into ``table``.  Which records were counted is known to the checkpoint
+    alone, so a table is refused that was counted under another one."""
+    run = run_of(spark, checkpoint)
+    if table.other_runs(spark, run):
+        raise ValueError(f"{table.root} holds totals counted under another checkpoint; name a new folder")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.withColumns({"plays": F.lit(1).cast("long"), "first_play": F.col("ts"), "last_play": F.col("ts")}),
+                  run, batch_id)
+
+    return _start(plays, checkpoint, trigger, batch_fn=count)
 
 
 def start_album_play_totals(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
                             lateness: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Running plays, distinct tracks and first/last play per album, as a versioned
-    table at ``out`` updated after every micro-batch.  Distinct tracks need the
-    (album, id) pairs seen so far, kept as versioned state beside the checkpoint."""
+    """Running plays, distinct tracks and first/last play per album, kept as a table at
+    ``out`` that :func:`read_album_play_totals` reads."""
     plays = stream_plays(source.topic(spark), ["album_name", "id"], lateness)
-    fn = _album_totals(f"{checkpoint.rstrip('/')}/album-track-pairs", out)
-    return _start(plays, checkpoint, trigger, batch_fn=fn)
+    return _start_totals(spark, plays, _album_tracks(out), checkpoint, trigger)
 
 
-def _track_totals(out: str):
-    def merge(plays: DataFrame, batch_id: int) -> None:
-        if plays.isEmpty():
-            return
-        spark = plays.sparkSession
-        latest = F.struct("ts", "partition", "offset", "popularity", "name", "album_name")
-        batch = plays.groupBy("id").agg(
-            F.count(F.lit(1)).alias("plays"), F.min("ts").alias("first_play"), F.max("ts").alias("last_play"),
-            F.max(latest).alias("_l"))
-        prev = state_before(spark, out, batch_id, TRACK_TOTALS_SCHEMA)
-        if prev is not None:
-            batch = prev.select("id", "plays", "first_play", "last_play", latest.alias("_l")).unionByName(batch)
-            batch = batch.groupBy("id").agg(
-                F.sum("plays").alias("plays"), F.min("first_play").alias("first_play"),
-                F.max("last_play").alias("last_play"), F.max("_l").alias("_l"))
-        table = batch.select("id", "plays", "first_play", "last_play", "_l.popularity", "_l.name", "_l.album_name",
-                             "_l.ts", "_l.partition", "_l.offset")
-        write_state(table, out, batch_id)
-
-    return merge
+def read_album_play_totals(spark: SparkSession, out: str) -> DataFrame:
+    return _album_tracks(out).read(spark).groupBy("album_name").agg(
+        F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("tracks"),
+        F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play"))
 
 
 def start_track_play_totals(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
@@ -314,70 +302,42 @@ def start_track_play_totals(spark: SparkSession, source: LandedFiles, out: str,
     album of its latest play by ``(ts, partition, offset)``: a late record updates
     counts but replaces those values only if it is the latest."""
     plays = stream_plays(source.topic(spark), ["id", "popularity", "name", "album_name"], lateness)
-    return _start(plays, checkpoint, trigger, batch_fn=_track_totals(out))
+    latest = F.struct("ts", "partition", "offset", "popularity", "name", "album_name").alias("latest")
+    return _start_totals(spark, plays.select("id", "ts", latest), _track_plays(out), checkpoint, trigger)
 
 
-def read_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame | None:
-    df = snapshots.read_current(spark, root)
-    return df.select(*columns) if (df is not None and columns) else df
+def read_track_play_totals(spark: SparkSession, out: str) -> DataFrame:
+    return _track_plays(out).read(spark).select(
+        "id", "plays", "first_play", "last_play", "latest.popularity", "latest.name", "latest.album_name")
 
 
 # The catalog --------------------------------------------------------------------------
 
-CATALOG_STATE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CATALOG.fields) + (
-    ", partition int, offset bigint"
-)
-
-
-def seed_catalog(spark: SparkSession, snapshot_path: str, catalog_root: str) -> None:
-    """Version 0 of a streamed catalog: the exported snapshot.  Written only while no
-    version is committed; a seed cut short by a failure is replaced by the same rows."""
-    if snapshots.current_version(spark, catalog_root) is None:
-        seed = tables.read_catalog(spark, snapshot_path).select(
-            *schemas.CATALOG_COLUMNS, F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"))
-        snapshots.write_version(seed, catalog_root, 0)
-
-
-def _catalog_upserts(catalog_root: str, popular_root: str | None, threshold: float):
-    def upsert(plays: DataFrame, batch_id: int) -> None:
-        spark = plays.sparkSession
-        prev = state_before(spark, catalog_root, batch_id, CATALOG_STATE_SCHEMA)
-        if prev is None:
-            raise FileNotFoundError(f"catalog {catalog_root} has no committed version")
-        written = prev.where(F.col("offset").isNotNull()).select(
-            *catalog.CATALOG_KEY, *catalog.CATALOG_VALUE_COLUMNS, "written_at", "partition", "offset")
-        never_written = prev.where(F.col("offset").isNull()).select(*schemas.CATALOG_COLUMNS)
-        writes = written.unionByName(catalog.catalog_writes(plays))
-        merged = catalog.upsert_catalog(never_written, writes, keep_order=True)
-        write_state(merged, catalog_root, batch_id)
-        if popular_root:
-            current = state_before(spark, catalog_root, batch_id + 1, CATALOG_STATE_SCHEMA)
-            write_state(catalog.popular_tracks(current.select(*schemas.CATALOG_COLUMNS), threshold), popular_root, batch_id)
-
-    return upsert
-
 
 def start_catalog_upsert(spark: SparkSession, source: LandedFiles, snapshot_path: str, catalog_root: str,
-                         checkpoint: str, popular_root: str | None = None,
-                         threshold: float = catalog.POPULARITY_THRESHOLD,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep the catalog at ``catalog_root`` current: every micro-batch's plays are
-    upserted and the result committed as the batch's version, so readers see
-    whole batches only and a replayed batch rewrites the same version.
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the catalog at ``catalog_root`` current: every micro-batch adds the rows its
+    plays write.  A catalog that is not there yet starts from the exported snapshot; one
+    that is goes on, under whatever checkpoint.
 
     No dedupe state is needed: a repeated record writes the same values with
     the same ``(ts, partition, offset)``, which cannot change a ``max_by``, and a
-    late record loses to the key's newer row for the same reason.  With
-    ``popular_root``, the popular rows are rewritten after every batch too."""
-    seed_catalog(spark, snapshot_path, catalog_root)
-    records = source.topic(spark)
-    plays = decode_values(records).select("partition", "offset", "ts", "artists", "id", *catalog.CATALOG_VALUE_COLUMNS)
-    fn = _catalog_upserts(catalog_root, popular_root, threshold)
-    return _start(plays, checkpoint, trigger, batch_fn=fn)
+    late record loses to the key's newer row for the same reason."""
+    table, run = catalog.catalog_table(catalog_root), run_of(spark, checkpoint)
+    if snapshots.current_version(spark, catalog_root) is None:
+        snapshots.write_next_version(tables.read_catalog(spark, snapshot_path), catalog_root)
+    plays = decode_values(source.topic(spark)).select("partition", "offset", "ts", "artists", "id", *catalog.CATALOG_VALUE_COLUMNS)
+    return _start(plays, checkpoint, trigger,
+                  batch_fn=lambda batch, batch_id: table.add(catalog.catalog_writes(batch), run, batch_id))
 
 
 def read_catalog(spark: SparkSession, catalog_root: str) -> DataFrame:
-    return read_table(spark, catalog_root, schemas.CATALOG_COLUMNS)
+    return catalog.catalog_table(catalog_root).read(spark).select(*schemas.CATALOG_COLUMNS)
+
+
+def read_popular_tracks(spark: SparkSession, catalog_root: str, threshold: float = catalog.POPULARITY_THRESHOLD) -> DataFrame:
+    """The popular rows of the catalog as of its last micro-batch."""
+    return catalog.popular_tracks(read_catalog(spark, catalog_root), threshold)
 
 
 def start_catalog_job(spark: SparkSession, source: LandedFiles, snapshot_path: str, catalog_root: str,
@@ -398,12 +358,12 @@ def start_catalog_job(spark: SparkSession, source: LandedFiles, snapshot_path: s
 # Ingest -------------------------------------------------------------------------------
 
 
-def _publish(topic_out: str, quarantine_out: str):
+def _publish(topic_out: str, quarantine_out: str, run: str):
     def write(messages: DataFrame, batch_id: int) -> None:
         checked = ingest.validate(messages).persist()
         published = ingest.published_records(ingest.normalize_events(checked))
-        write_batch_rows(published, topic_out, batch_id, "json", timestampFormat=ingest.JSON_TIMESTAMP_FORMAT)
-        write_batch_rows(ingest.rejected_events(checked), quarantine_out, batch_id)
+        write_batch_rows(published, topic_out, run, batch_id, "json", timestampFormat=ingest.JSON_TIMESTAMP_FORMAT)
+        write_batch_rows(ingest.rejected_events(checked), quarantine_out, run, batch_id)
         checked.unpersist()
 
     return write
@@ -424,7 +384,7 @@ def start_ingest(spark: SparkSession, source: LandedFiles, topic_out: str, quara
         messages = messages.withWatermark("received_at", lateness).dropDuplicates(["msg_id", "received_at"])
     else:
         messages = messages.dropDuplicates(["msg_id"])
-    return _start(messages, checkpoint, trigger, batch_fn=_publish(topic_out, quarantine_out))
+    return _start(messages, checkpoint, trigger, batch_fn=_publish(topic_out, quarantine_out, run_of(spark, checkpoint)))
 
 
 def read_published(spark: SparkSession, topic_out: str) -> DataFrame:

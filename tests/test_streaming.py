@@ -9,9 +9,12 @@ import tempfile
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import catalog, charts, decode
+from encore.sources.snapshots import current_version
 from encore.streaming import jobs
+from encore.streaming.batches import run_of
 from encore.streaming.jobs import LandedFiles
 
 from .conftest import normalize
@@ -127,10 +130,9 @@ def test_totals_streams_equal_batch(spark, work):
     _run(jobs.start_track_play_totals(spark, src, f"{work}/tracks", f"{work}/cp-t"))
     plays = _batch_plays(spark, None)
     # The end-of-input record is a real play for running totals, so compare without it.
-    albums = jobs.read_table(spark, f"{work}/albums").where("album_name <> ''")
+    albums = jobs.read_album_play_totals(spark, f"{work}/albums").where("album_name <> ''")
     assert _rows(albums) == _rows(totals.album_play_totals(plays))
-    tracks = jobs.read_table(spark, f"{work}/tracks", ["id", "plays", "first_play", "last_play", "popularity",
-                                                       "name", "album_name"]).where("id <> 'end'")
+    tracks = jobs.read_track_play_totals(spark, f"{work}/tracks").where("id <> 'end'")
     assert _rows(tracks) == _rows(totals.track_play_totals(plays))
 
 
@@ -144,19 +146,79 @@ def test_catalog_stream_upserts_and_replays_are_idempotent(spark, work):
     _land(spark, landed, [_play(0, 0, 5.0, "A", popularity=75), _play(0, 1, 6.0, "B", popularity=80)])
     _land(spark, landed, [_play(0, 2, 1.0, "A", popularity=10), _play(0, 1, 6.0, "B", popularity=80)])
     src = LandedFiles(landed, max_files_per_trigger=1)
-    _run(jobs.start_catalog_upsert(spark, src, snap, f"{work}/catalog", f"{work}/cp", popular_root=f"{work}/popular"))
+    _run(jobs.start_catalog_upsert(spark, src, snap, f"{work}/catalog", f"{work}/cp"))
     got = {(r.artist, r.trackid): r for r in jobs.read_catalog(spark, f"{work}/catalog").collect()}
     assert got[("art-A", "A")].popularity == 75.0  # the late play at 1.0 s does not overwrite the one at 5.0 s
     assert got[("art-B", "B")].popularity == 80.0
     assert got[("art-Z", "Z")].explicit is None
-    popular = {(r.artist, r.trackid) for r in jobs.read_table(spark, f"{work}/popular").collect()}
+    popular = {(r.artist, r.trackid) for r in jobs.read_popular_tracks(spark, f"{work}/catalog").collect()}
     assert popular == {("art-A", "A"), ("art-B", "B")}
 
-    before = _rows(jobs.read_catalog(spark, f"{work}/catalog"))
-    replay = jobs._catalog_upserts(f"{work}/catalog", None, catalog.POPULARITY_THRESHOLD)
-    plays = decode.decode_values(spark.read.parquet(landed))
-    replay(plays, 1)
-    assert _rows(jobs.read_catalog(spark, f"{work}/catalog")) == before
+    # A replayed micro-batch leaves the table, and what a reader has open, as they are.
+    before = jobs.read_catalog(spark, f"{work}/catalog")
+    rows = _rows(before)
+    writes = catalog.catalog_writes(decode.decode_values(spark.read.parquet(landed)))
+    catalog.catalog_table(f"{work}/catalog").add(writes, run_of(spark, f"{work}/cp"), 1)
+    assert _rows(jobs.read_catalog(spark, f"{work}/catalog")) == rows == _rows(before)
+
+
+def test_catalog_keeps_its_rows_under_new_checkpoints_and_batch_rewrites(spark, work):
+    from encore.plans.jobs import rewrite_catalog
+    from encore.schemas import CATALOG
+
+    snap = f"{work}/snapshot"
+    spark.createDataFrame([], CATALOG).write.parquet(snap)
+
+    def stream(name, plays):
+        _land(spark, f"{work}/{name}", plays)
+        _run(jobs.start_catalog_upsert(spark, LandedFiles(f"{work}/{name}"), snap, f"{work}/catalog", f"{work}/cp-{name}"))
+        return {r.trackid: r.popularity for r in jobs.read_catalog(spark, f"{work}/catalog").collect()}
+
+    assert stream("first", [_play(0, 0, 5.0, "A"), _play(0, 1, 6.0, "B")]) == {"A": 50, "B": 50}
+    assert stream("second", [_play(0, 2, 7.0, "C")]) == {"A": 50, "B": 50, "C": 50}
+    _land(spark, f"{work}/batch", [_play(0, 3, 8.0, "D"), _play(0, 4, 9.0, "A", popularity=60)])
+    assert {r.trackid for r in rewrite_catalog(spark, f"{work}/batch", f"{work}/catalog").collect()} == set("ABCD")
+    # A late play of A loses to the rewrite's newer one.
+    assert stream("third", [_play(0, 5, 8.5, "A", popularity=1), _play(0, 6, 9.5, "E")]) == {
+        "A": 60, "B": 50, "C": 50, "D": 50, "E": 50}
+
+
+def test_additions_become_a_version_and_count_once(spark, work):
+    from encore.sources.changes import ChangingTable
+
+    table = ChangingTable(f"{work}/table", "id string, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    for batch in (0, 1, 1, 2, 0):
+        table.add(spark.createDataFrame([("A", 10**batch), (f"B{batch}", 1)], "id string, n bigint"), "run", batch)
+    assert {r.id: r.n for r in table.read(spark).collect()} == {"A": 111, "B0": 1, "B1": 1, "B2": 1}
+    assert current_version(spark, f"{work}/table") == 1
+
+
+def test_totals_refuse_a_table_counted_under_another_checkpoint(spark, work):
+    _land(spark, f"{work}/landed", FILES[0])
+    _run(jobs.start_track_play_totals(spark, LandedFiles(f"{work}/landed"), f"{work}/out", f"{work}/one"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.start_track_play_totals(spark, LandedFiles(f"{work}/landed"), f"{work}/out", f"{work}/two")
+
+
+@pytest.mark.parametrize("name", ["chart", "dense", "ranked", "albums", "tracks"])
+def test_streams_resume_after_any_file(spark, work, name):
+    """Stopping after each file and starting again gives what one run over all files gives."""
+    start, read = {
+        "chart": (jobs.start_chart_job, lambda out: jobs.read_batch_rows(spark, out, jobs.CHART_SCHEMA)),
+        "dense": (jobs.start_play_trend_dense, lambda out: jobs.read_batch_rows(spark, out, jobs.TREND_SCHEMA)),
+        "ranked": (jobs.start_top_chart, lambda out: jobs.read_batch_rows(spark, out, jobs.CHART_SCHEMA)),
+        "albums": (jobs.start_album_play_totals, lambda out: jobs.read_album_play_totals(spark, out)),
+        "tracks": (jobs.start_track_play_totals, lambda out: jobs.read_track_play_totals(spark, out)),
+    }[name]
+    for rows in FILES:
+        _land(spark, f"{work}/landed", rows)
+        _run(start(spark, LandedFiles(f"{work}/landed"), f"{work}/out", f"{work}/cp"))
+    _run(start(spark, LandedFiles(f"{work}/landed"), f"{work}/whole", f"{work}/cp-whole"))
+    _land(spark, f"{work}/landed", [(2, 1, FAR + 1, {"id": "end"})])
+    _run(start(spark, LandedFiles(f"{work}/landed"), f"{work}/whole", f"{work}/cp-whole"))
+    _run(start(spark, LandedFiles(f"{work}/landed"), f"{work}/out", f"{work}/cp"))
+    got = _rows(read(f"{work}/out"))
+    assert got and got == _rows(read(f"{work}/whole"))
 
 
 def test_ingest_stream_publishes_each_message_once(spark, work):
@@ -214,4 +276,4 @@ def test_running_totals_count_records_that_land_days_late(spark, tmp_path):
     streams.start_track_play_totals(spark, source, out, checkpoint).awaitTermination()
     topic(spark, [(0, 0, at(0), value), (0, 1, at(1), value), (0, 3, at(400_001), value)]).coalesce(1).write.mode("append").parquet(landing)
     streams.start_track_play_totals(spark, source, out, checkpoint).awaitTermination()
-    assert [row.plays for row in streams.read_table(spark, out).collect()] == [4]
+    assert [row.plays for row in streams.read_track_play_totals(spark, out).collect()] == [4]
