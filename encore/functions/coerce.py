@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -49,6 +49,25 @@ def duplicate_keys_last_wins(spark: SparkSession):
         else:
             spark.conf.set(_DUPLICATE_KEYS, before)
 
+
+
+def parsed_whole(df: DataFrame, text: str, name: str, strict: bool = False) -> DataFrame:
+    """``df`` with the JSON value in ``text`` as Variant column ``name``: NULL, or an error if
+    ``strict``, when ``text`` is anything but one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows.  Parsed as the first
+    of two elements, before a hash of the text, a value is accepted only if nothing follows it."""
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    with duplicate_keys_last_wins(df.sparkSession):
+        staged = df.select("*", both.alias("_both"))
+    alone = F.try_variant_get("_both", "$[1]", "bigint").eqNullSafe(mark) & F.variant_get("_both", "$[2]", "variant").isNull()
+    value = F.when(alone, F.variant_get("_both", "$[0]", "variant"))
+    if strict:
+        value = value.when(F.col(text).isNotNull(), F.raise_error(F.concat(F.lit("not a JSON value: "), F.col(text))).cast("variant"))
+    return staged.select(*df.columns, value.alias(name))
+
+
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 

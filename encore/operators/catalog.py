@@ -10,12 +10,13 @@ one row per task, and it ignores repeated or replayed records by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timing import interval, micros
 from encore.schemas import CATALOG, CATALOG_COLUMNS, CATALOG_KEY, CATALOG_VALUE_COLUMNS, TRACK_COLUMNS
 from encore.sources.changes import ChangingTable
+from encore.sources.checkpoints import materialize
 
 POPULARITY_THRESHOLD = 70.0
 
@@ -199,6 +200,41 @@ def catalog_changes(snapshot: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
+def catalog_history(snapshot: DataFrame, writes: DataFrame, block="10 minutes") -> DataFrame:
+    """Every version each key took: its snapshot row, then each write that changed a value
+    (NULL equals NULL and NaN equals NaN), numbered from 1 with the time it was valid and the
+    plays that wrote it.  A repeated record, or an artist named twice, counts once.
+
+    Writes are compared with the one before inside blocks of time, and then only the blocks'
+    first and last rows with each other, so a key with most of the plays is shared out."""
+    span = micros(block)
+    exported = snapshot.select(*CATALOG_KEY, F.struct(*CATALOG_VALUE_COLUMNS).alias("row"), F.col("written_at").alias("at"),
+                               F.lit(None).cast("struct<partition: int, offset: bigint>").alias("record"), F.lit(-(2**62)).alias("block"))
+    written = writes.select(*CATALOG_KEY, F.struct(*CATALOG_VALUE_COLUMNS).alias("row"), F.col("written_at").alias("at"),
+                            F.struct("partition", "offset").alias("record"),
+                            F.floor(F.unix_micros("written_at") / F.lit(span)).alias("block"))
+    inside = Window.partitionBy(*CATALOG_KEY, "block").orderBy("at", "record")
+    compared = exported.unionByName(written).select(
+        "*", (~F.lag("row").over(inside).eqNullSafe(F.col("row"))).cast("long").alias("starts"),
+        (~F.lag("record").over(inside).eqNullSafe(F.col("record"))).cast("long").alias("plays"))
+    runs = materialize(compared.withColumn("run", F.sum("starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+                       .groupBy(*CATALOG_KEY, "block", "run")
+                       .agg(F.any_value("row").alias("row"), F.min("at").alias("at"), F.sum("plays").alias("plays")))
+
+    blocks = Window.partitionBy(*CATALOG_KEY).orderBy("block")
+    ends = runs.groupBy(*CATALOG_KEY, "block").agg(
+        F.min_by("row", "run").alias("first"), F.max_by("row", "run").alias("last"), F.max("run").alias("runs"))
+    ends = ends.withColumn("goes_on", F.lag("last").over(blocks).eqNullSafe(F.col("first")).cast("long"))
+    earlier = F.sum(F.col("runs") - F.col("goes_on")).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    shift = ends.select(*CATALOG_KEY, "block", (F.coalesce(earlier, F.lit(0)) - F.col("goes_on")).alias("shift"))
+    versions = materialize(
+        runs.join(shift, [*CATALOG_KEY, "block"]).groupBy(*CATALOG_KEY, (F.col("run") + F.col("shift")).alias("version"))
+        .agg(F.any_value("row").alias("row"), F.min_by("at", F.struct("block", "run")).alias("valid_from"), F.sum("plays").alias("plays")))
+    following = versions.select(*CATALOG_KEY, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, [*CATALOG_KEY, "version"], "left").select(
+        *CATALOG_KEY, "version", "row.*", "valid_from", "valid_to", "plays")
+
+
 def artist_catalog_summary(catalog: DataFrame, threshold: float = POPULARITY_THRESHOLD) -> DataFrame:
     """Per artist: catalog rows, popular rows and the last write time."""
     return catalog.groupBy("artist").agg(

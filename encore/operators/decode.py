@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, duplicate_keys_last_wins, kind, member, named_elements
+from encore.functions.coerce import as_double, as_flag, as_text, kind, member, named_elements, parsed_whole
 from encore.schemas import TRACK_COLUMNS
 
 # How each track field is read from a flat track value.
@@ -43,9 +43,7 @@ def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
     because merging them would repeat the lookups."""
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
-    parse = F.parse_json if on_malformed == "fail" else F.try_parse_json
-    with duplicate_keys_last_wins(records.sparkSession):
-        parsed = records.select("partition", "offset", "ts", parse("value").alias("_v"))
+    parsed = parsed_whole(records.select("partition", "offset", "ts", "value"), "value", "_v", strict=on_malformed == "fail")
     if on_malformed == "drop":
         parsed = parsed.where(F.col("_v").isNotNull())
     v = F.col("_v")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, duplicate_keys_last_wins, kind, member, named_elements
+from encore.functions.coerce import as_double, as_flag, as_text, kind, member, named_elements, parsed_whole
 from encore.schemas import TRACK_COLUMNS
 
 DEFAULT_TOPIC = "track-plays"
@@ -48,9 +48,7 @@ def _truncate(d: Column) -> Column:
 def validate(envelopes: DataFrame) -> DataFrame:
     """Every landed row with ``reason`` (NULL when it passes) and the ten track
     fields (meaningful only when it passes)."""
-    env = F.try_parse_json("payload")
-    with duplicate_keys_last_wins(envelopes.sparkSession):
-        staged = envelopes.select("msg_id", "received_at", "feed", "payload", env.alias("_env"))
+    staged = parsed_whole(envelopes.select("msg_id", "received_at", "feed", "payload"), "payload", "_env")
     elements = F.try_variant_get(F.col("_env"), "$['eventElement']", "array<variant>")
     staged = staged.select("*", elements.alias("_elements")).select(
         "*", F.when(F.size("_elements") > 0, F.col("_elements")[0]).alias("_e")

@@ -130,6 +130,11 @@ def catalog_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     return catalog.catalog_changes(_snapshot(spark, table_dir), _writes(spark, table_dir))
 
 
+def catalog_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every version each catalog key took, from the snapshot through all plays."""
+    return catalog.catalog_history(_snapshot(spark, table_dir), _writes(spark, table_dir))
+
+
 def artist_catalog_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per artist in the merged catalog: rows, popular rows and the last write time."""
     return catalog.artist_catalog_summary(catalog_upsert(spark, table_dir))
@@ -218,6 +223,12 @@ def album_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGT
     return charts.trend(_plays(spark, table_dir, ["album_name"]), "album_name", length, slide)
 
 
+def album_trend_dense(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
+                      slide=charts.DEFAULT_SLIDE) -> DataFrame:
+    """The album trend with idle albums kept on every tick after they were first seen."""
+    return charts.dense_trend(materialize(album_trend(spark, table_dir, length, slide)), "album_name", slide)
+
+
 # Totals --------------------------------------------------------------------------
 
 

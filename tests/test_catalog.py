@@ -2,10 +2,12 @@
 
 import json
 import math
+import random
 
 from encore.operators import catalog, decode
 from encore.schemas import CATALOG
 
+from .conftest import rows_of
 from .helpers import at, topic
 
 
@@ -102,3 +104,27 @@ def test_track_sets_and_catalog_rows_agree(spark):
         "window_start", "artist", F.col("t.id").alias("trackid"), "t.disc_number", "t.duration_ms", "t.explicit",
         "t.name", "t.popularity", "t.track_number")
     assert flat.exceptAll(rows).count() == 0 and rows.exceptAll(flat).count() == 0
+
+
+def test_history_equals_a_replay_of_all_writes(spark):
+    rng = random.Random(5)
+    snap = [(a, "T", 1.0, 1.0, None, None, float("nan"), 1.0, at(9999)) for a in ("x", "y", "quiet")]
+    records = []
+    for offset in range(120):
+        names = [{"name": n} for n in rng.choices(["x", "y", "z"], k=2)]
+        value = json.dumps({"id": "T", "popularity": rng.choice([1, 2]), "artists": names})
+        records += [(0, offset, at(rng.randrange(3000)), value)] * rng.choice([1, 2])
+    want = {a: [[("NaN",), at(9999), 0]] for a in ("x", "y", "quiet")}
+    for _, _, ts, value in sorted(set(records), key=lambda r: (r[2], r[1])):
+        track = json.loads(value)
+        for artist in {a["name"] for a in track["artists"]}:
+            versions = want.setdefault(artist, [])
+            if not versions or versions[-1][0] != (track["popularity"],):
+                versions.append([(track["popularity"],), ts, 0])
+            versions[-1][2] += 1
+    want = sorted((artist, number + 1, row[0], since, versions[number + 1][1] if number + 1 < len(versions) else None, plays)
+                  for artist, versions in want.items() for number, (row, since, plays) in enumerate(versions))
+    writes = catalog.catalog_writes(decode.decode_values(topic(spark, records)))
+    got = catalog.catalog_history(spark.createDataFrame(snap, CATALOG), writes, "5 minutes")
+    got = got.select("artist", "version", "popularity", "valid_from", "valid_to", "plays")
+    assert rows_of(got) == sorted(want, key=repr)

@@ -95,3 +95,11 @@ def test_repeated_key_keeps_the_last_value_and_leaves_the_session_alone(spark):
     r = _decode_one(spark, '{"id": "first", "popularity": 1, "id": "last"}')
     assert (r.id, r.popularity) == ("last", 1.0)
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) == before
+
+
+@pytest.mark.parametrize("value", ['{"id": "T1"} more', '{"id": "T1"}{"id": "T2"}', '{"id": "T1"}, {"id": "T2"}', '{"id": "T1"}]', "", " "])
+def test_only_a_single_json_value_is_accepted(spark, value):
+    records = topic(spark, [(0, 1, at(0), value), (0, 2, at(0), ' {"id": "T2"}\n')])
+    assert [r.id for r in decode.decode_tracks(records, on_malformed="drop").collect()] == ["T2"]
+    with pytest.raises(Exception, match="not a JSON value"):
+        decode.decode_tracks(records).collect()
