@@ -69,6 +69,8 @@ def parsed_whole(df: DataFrame, text: str, name: str, strict: bool = False) -> D
 
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# Integers beyond 64 bits, which are never 0.
+_LONG_INTEGER = r"^DECIMAL\((19|[23]\d),0\)$"
 
 
 def member(v: Column, key: str) -> Column:
@@ -112,6 +114,7 @@ def as_flag(v: Column, k: Column | None = None) -> Column:
     return F.coalesce(
         F.when(k == "BOOLEAN", F.variant_get(v, "$", "boolean"))
         .when(k.isin(_INTEGER_KINDS), F.variant_get(v, "$", "bigint") != 0)
+        .when(k.rlike(_LONG_INTEGER), F.lit(True))
         .when(k == "STRING", F.variant_get(v, "$", "string") == "true")
         .otherwise(F.lit(False)),
         F.lit(False),

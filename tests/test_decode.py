@@ -25,7 +25,7 @@ def test_empty_object_takes_every_default(spark):
 
 @pytest.mark.parametrize(
     "raw, flag",
-    [("true", True), ("false", False), ("2", True), ("0", False), ("-3", True), ('"true"', True),
+    [("true", True), ("false", False), ("2", True), ("0", False), ("-3", True), ("123456789012345678901", True), ("1.0", False), ('"true"', True),
      ('"TRUE"', False), ('"yes"', False), ("1.5", False), ("null", False), ("[1]", False), ('{"a": 1}', False)],
 )
 def test_flag_coercion(spark, raw, flag):

@@ -17,7 +17,7 @@ REPORTS = sorted(
 )
 # Reports whose single-partition exchanges carry one partial row per task: a
 # global maximum or total, or the k rows of the all-time chart.
-GLOBAL_SCALARS = {"dense_top_chart", "play_trend_dense", "approx_top_tracks", "top_tracks_overall"}
+GLOBAL_SCALARS = {"dense_top_chart", "play_trend_dense", "album_trend_dense", "approx_top_tracks", "top_tracks_overall"}
 
 
 def _plan(spark, name):
