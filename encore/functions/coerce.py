@@ -103,6 +103,15 @@ def as_text(v: Column, k: Column | None = None) -> Column:
     )
 
 
+def as_written(v: Column, k: Column, key: str, text: str) -> Column:
+    """Coerce the value of ``key`` to text, with fractions as the JSON in column ``text``
+    writes them (``1.0``, ``1e3``), which a Variant doesn't keep."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(written, lambda number: number.try_cast("double") == F.variant_get(v, "$", "double"))
+    return F.when(F.substring(k, 1, 3).isin("DEC", "DOU", "FLO"), F.coalesce(F.try_element_at(same, F.lit(-1)), as_text(v, k))
+                  ).otherwise(as_text(v, k))
+
+
 def as_double(v: Column, k: Column | None = None) -> Column:
     """Coerce to double; a string counts only when it reads as a number."""
     return F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))

@@ -22,6 +22,7 @@ from encore.functions.trend import NEW_LABEL, change_pct, trend_label
 DEFAULT_LENGTH = "2 seconds"
 DEFAULT_SLIDE = "1 second"
 DEFAULT_EVERY = "1 second"
+WIDE_SLIDES = 8
 
 
 def _check_sliding(length, slide) -> tuple[int, int]:
@@ -48,14 +49,26 @@ def album_plays(plays: DataFrame, every=DEFAULT_EVERY) -> DataFrame:
     return tumbling_counts(plays, "album_name", every)
 
 
+def _counted_by_slide(df: DataFrame, key: str, w: int, s: int) -> DataFrame:
+    """``ts, key, n`` to count in windows of length ``w``: rows that fall into more than
+    ``WIDE_SLIDES`` windows each are counted per slide first, and only the counts are
+    copied into the windows.  A stream counts each row as it comes, because a count per
+    slide would hold every window back until its slides are final."""
+    if df.isStreaming or w // s <= WIDE_SLIDES:
+        return df.select("ts", key, F.lit(1).cast("long").alias("n"))
+    counted = tumbling_counts(df, key, f"{s} microseconds")
+    return counted.select(F.col("window_start").alias("ts"), key, F.col("plays").alias("n"))
+
+
 def sliding_counts(df: DataFrame, key: str, length=DEFAULT_LENGTH, slide=DEFAULT_SLIDE) -> DataFrame:
     """Rows per ``key`` in each sliding window: ``tick, key, plays``, one row per tick
     and key with at least one row in ``[tick - length, tick)``."""
     w, s = _check_sliding(length, slide)
     win = F.window("ts", interval(w), interval(s))
     return (
-        df.groupBy(win.alias("w"), key)
-        .agg(F.count(F.lit(1)).alias("plays"))
+        _counted_by_slide(df, key, w, s)
+        .groupBy(win.alias("w"), key)
+        .agg(F.sum("n").alias("plays"))
         .select(F.col("w.end").alias("tick"), key, "plays")
     )
 
@@ -74,11 +87,12 @@ def trend(df: DataFrame, key: str, length=DEFAULT_LENGTH, slide=DEFAULT_SLIDE) -
     us = F.unix_micros("ts")
     end_us = F.unix_micros(F.col("w.end"))
     counted = (
-        df.select(win.alias("w"), key, us.alias("_us"))
+        _counted_by_slide(df, key, w + s, s)
+        .select(win.alias("w"), key, us.alias("_us"), "n")
         .groupBy("w", key)
         .agg(
-            F.count_if(F.col("_us") >= end_us - w).alias("plays"),
-            F.count_if(F.col("_us") < end_us - s).alias("prev_plays"),
+            F.sum(F.when(F.col("_us") >= end_us - w, F.col("n")).otherwise(0)).alias("plays"),
+            F.sum(F.when(F.col("_us") < end_us - s, F.col("n")).otherwise(0)).alias("prev_plays"),
         )
     )
     change = change_pct(F.col("plays"), F.col("prev_plays"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, kind, member, named_elements, parsed_whole
+from encore.functions.coerce import as_double, as_flag, as_text, as_written, kind, member, named_elements, parsed_whole
 from encore.schemas import TRACK_COLUMNS
 
 # How each track field is read from a flat track value.
@@ -51,6 +51,7 @@ def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
         "partition",
         "offset",
         "ts",
+        "value",
         *[member(v, name).alias(f"_m_{name}") for name, _ in _FIELD_READERS],
         *[kind(member(v, name)).alias(f"_k_{name}") for name, read in _FIELD_READERS if read in (as_text, as_flag)],
     )
@@ -61,6 +62,8 @@ def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
             fields.append(named_elements(m).alias(name))
         elif read is as_double:
             fields.append(as_double(m).alias(name))
+        elif read is as_text:
+            fields.append(as_written(m, F.col(f"_k_{name}"), name, "value").alias(name))
         else:
             fields.append(read(m, F.col(f"_k_{name}")).alias(name))
     return looked_up.select("partition", "offset", "ts", *fields)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, kind, member, named_elements, parsed_whole
+from encore.functions.coerce import as_double, as_flag, as_written, kind, member, named_elements, parsed_whole
 from encore.schemas import TRACK_COLUMNS
 
 DEFAULT_TOPIC = "track-plays"
@@ -40,6 +40,10 @@ def _is_array(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
 
 
+def _text(holder: Column, key: str) -> Column:
+    return as_written(member(holder, key), kind(member(holder, key)), key, "payload")
+
+
 def _truncate(d: Column) -> Column:
     """Toward zero; ``d - d % 1`` is exact for every double."""
     return d - d % F.lit(1.0)
@@ -79,14 +83,14 @@ def validate(envelopes: DataFrame) -> DataFrame:
         "feed",
         "payload",
         reason.alias("reason"),
-        as_text(member(album, "name")).alias("album_name"),
+        _text(album, "name").alias("album_name"),
         named_elements(artists).alias("artists"),
         as_double(member(e, "disc_number")).alias("disc_number"),
         _truncate(as_double(member(e, "duration_ms"))).alias("duration_ms"),
         as_flag(member(e, "explicit")).alias("explicit"),
-        as_text(member(e, "id")).alias("id"),
+        _text(e, "id").alias("id"),
         F.when(playable.isNull(), F.lit(True)).otherwise(as_flag(playable)).alias("is_playable"),
-        as_text(member(e, "name")).alias("name"),
+        _text(e, "name").alias("name"),
         as_double(member(e, "popularity")).alias("popularity"),
         as_double(member(e, "track_number")).alias("track_number"),
     )

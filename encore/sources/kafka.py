@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def as_landed(kafka_rows: DataFrame) -> DataFrame:
     """Kafka source rows projected to the landed topic record columns."""
     return kafka_rows.select(
@@ -52,11 +51,16 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataF
     )
 
 
+def as_messages(records: DataFrame) -> DataFrame:
+    """Published records (as the ingest job makes them) as Kafka messages: values without
+    keys, whose time is the time a listen message was received."""
+    return records.select(F.col("value").cast("string").alias("value"), F.col("ts").alias("timestamp"))
+
+
 def publish(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish ``msg_id``/``value`` records (as the ingest job makes them) to the
-    topic as values without keys."""
+    """Publish records of the ingest job to the topic."""
     (
-        records.select(F.col("value").cast("string").alias("value"))
+        as_messages(records)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)

@@ -127,6 +127,18 @@ def read_sink(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def late_counts(counts: DataFrame, emitted: DataFrame, time_column: str) -> DataFrame:
+    """Plays that a stream's windows lack because they landed after their window was written.
+
+    ``emitted`` holds the stream's windows, ``counts`` the same windows counted over all
+    that has landed, and ``time_column`` tells a window's end.  Returns the missing plays
+    per window and key: added to ``emitted`` they give every play up to the newest window."""
+    keys = [c for c in emitted.columns if c != "plays"]
+    closed = counts.where(F.col(time_column) <= emitted.select(F.max(time_column)).scalar())
+    both = closed.select(*keys, "plays").unionByName(emitted.select(*keys, (-F.col("plays")).alias("plays")))
+    return both.groupBy(*keys).agg(F.sum("plays").alias("plays")).where("plays <> 0")
+
+
 # Rankings and idle tracks, a tick at a time ------------------------------------------
 
 
@@ -149,7 +161,6 @@ def start_top_chart(spark: SparkSession, source: LandedFiles, out: str, checkpoi
 
 TREND_SCHEMA = "tick timestamp, id string, plays bigint, prev_plays bigint, change_pct bigint, label string"
 CHART_SCHEMA = "tick timestamp, rank int, id string, plays bigint, label string"
-_SEEN_SCHEMA = "id string, first_tick timestamp"
 _HORIZON_SCHEMA = "horizon timestamp"
 
 
@@ -165,12 +176,15 @@ class _DenseTrend:
     With ``k`` set, only the top ``k`` per tick are written.  The idle rows that can
     reach them belong to the ``k`` smallest ids seen so far (zero rows rank by id),
     so the state is those ``k`` ids and the horizon, and a new id gets idle rows
-    only if it is smaller than the ``k``-th of them.  Without ``k``, the state holds
-    every id seen and its first tick.  State is versioned per micro-batch under
-    ``state``, so a replayed batch starts from the same state."""
+    only if it is smaller than the ``k``-th of them.  This state is versioned per
+    micro-batch under ``state``, so a replayed batch starts from the same state.
+    Without ``k``, every id seen is kept with its first tick, in a table that each
+    micro-batch adds its new ids to."""
 
     def __init__(self, out: str, run: str, state: str, slide, k: int | None):
         self.out, self.run, self.state, self.slide, self.k = out, run, state, slide, k
+        self.seen = ChangingTable(f"{state}/seen", "id string, first_tick timestamp",
+                                  lambda rows: rows.groupBy("id").agg(F.min("first_tick").alias("first_tick")))
 
     def _anchors(self, ids: DataFrame, prev_h) -> DataFrame:
         return ids.select(
@@ -212,13 +226,11 @@ class _DenseTrend:
             write_batch_rows(charts.rank_with_idle(rows, filled, self.k), self.out, self.run, batch_id)
             write_state(everyone.orderBy("id").limit(self.k), f"{self.state}/smallest", batch_id)
         else:
-            seen = state_before(spark, f"{self.state}/seen", batch_id, _SEEN_SCHEMA)
-            write_batch_rows(self._filled(rows, seen.select("id") if seen is not None else None, prev_h, new_h),
-                             self.out, self.run, batch_id)
+            # A replay finds its own ids in the table too; those came after the horizon.
+            seen = self.seen.read(spark).where(F.col("first_tick") <= F.lit(prev_h).cast("timestamp")).select("id")
+            write_batch_rows(self._filled(rows, seen, prev_h, new_h), self.out, self.run, batch_id)
             firsts = rows.groupBy("id").agg(F.min("tick").alias("first_tick"))
-            if seen is not None:
-                firsts = seen.unionByName(firsts).groupBy("id").agg(F.min("first_tick").alias("first_tick"))
-            write_state(firsts, f"{self.state}/seen", batch_id)
+            self.seen.add(firsts.join(seen, "id", "left_anti"), self.run, batch_id)
         write_state(spark.createDataFrame([(new_h,)], _HORIZON_SCHEMA), f"{self.state}/horizon", batch_id)
         rows.unpersist()
 
@@ -358,22 +370,26 @@ def start_catalog_job(spark: SparkSession, source: LandedFiles, snapshot_path: s
 # Ingest -------------------------------------------------------------------------------
 
 
-def _publish(topic_out: str, quarantine_out: str, run: str):
+def _publish(topic_out: str | KafkaTopic, quarantine_out: str, run: str):
     def write(messages: DataFrame, batch_id: int) -> None:
         checked = ingest.validate(messages).persist()
         published = ingest.published_records(ingest.normalize_events(checked))
-        write_batch_rows(published, topic_out, run, batch_id, "json", timestampFormat=ingest.JSON_TIMESTAMP_FORMAT)
+        if isinstance(topic_out, KafkaTopic):
+            kafka.publish(published, topic_out.bootstrap_servers, topic_out.name)
+        else:
+            write_batch_rows(published, topic_out, run, batch_id, "json", timestampFormat=ingest.JSON_TIMESTAMP_FORMAT)
         write_batch_rows(ingest.rejected_events(checked), quarantine_out, run, batch_id)
         checked.unpersist()
 
     return write
 
 
-def start_ingest(spark: SparkSession, source: LandedFiles, topic_out: str, quarantine_out: str,
+def start_ingest(spark: SparkSession, source: LandedFiles, topic_out: str | KafkaTopic, quarantine_out: str,
                  checkpoint: str, lateness: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Validate landed listen messages as they arrive; publish accepted tracks as
-    JSON-lines topic records under ``topic_out`` and quarantine the rest, with a
-    reason, under ``quarantine_out``.
+    JSON-lines topic records under ``topic_out``, or on a live topic, and quarantine
+    the rest, with a reason, under ``quarantine_out``.  A live topic may get the tracks
+    of a micro-batch twice if it has to run again.
 
     A msg_id seen in an earlier micro-batch is neither published nor quarantined
     again.  By default the set of seen ids is kept for ever, so no message is

@@ -4,6 +4,8 @@ wider windows against a brute-force count."""
 import json
 import random
 
+import pytest
+
 from encore.operators import charts, decode
 
 from .helpers import ORIGIN, at, topic
@@ -77,10 +79,10 @@ def test_top_chart_ranks_ties_by_id(spark):
     assert max(r for _, r in got) == 2
 
 
-def test_wider_windows_match_brute_force(spark):
+@pytest.mark.parametrize("length, slide", [(6, 2), (20, 1)])
+def test_wider_windows_match_brute_force(spark, length, slide):
     rng = random.Random(7)
     events = {t: sorted(rng.uniform(0, 60) for _ in range(rng.randint(1, 40))) for t in "PQRS"}
-    length, slide = 6, 2
     got = {(_second(r.tick), r.id): (r.plays, r.prev_plays)
            for r in charts.play_trend(example_plays(spark, events), f"{length} seconds", f"{slide} seconds").collect()}
     origin_s = ORIGIN.timestamp()

@@ -43,7 +43,7 @@ def test_number_coercion(spark, raw, number):
 
 @pytest.mark.parametrize(
     "raw, text",
-    [('"Ghost"', "Ghost"), ("null", "null"), ("123", "123"), ("true", "true"), ('{"a": 1}', ""),
+    [('"Ghost"', "Ghost"), ("null", "null"), ("123", "123"), ("1.0", "1.0"), ("1e3", "1e3"), ("-2.50", "-2.50"), ("true", "true"), ('{"a": 1}', ""),
      ("[1, 2]", ""), ('"\\u00e9t\\u00e9"', "été"), ('"  spaced  "', "  spaced  ")],
 )
 def test_text_coercion(spark, raw, text):

@@ -102,7 +102,12 @@ def test_records_behind_the_watermark_are_dropped(spark, work):
     _land(spark, landed, [(1, 0, FAR, {"id": "end"})])
     src = LandedFiles(landed, max_files_per_trigger=1)
     _run(jobs.start_sliding_plays(spark, src, f"{work}/out", f"{work}/cp", lateness="30 seconds"))
-    assert {r.id for r in jobs.read_sink(spark, f"{work}/out").collect()} == {"A"}
+    emitted = jobs.read_sink(spark, f"{work}/out")
+    assert {r.id for r in emitted.collect()} == {"A"}
+    counts = charts.sliding_plays(decode.plays(spark.read.parquet(landed), ["id"]))
+    late = jobs.late_counts(counts, emitted, "tick")
+    assert _rows(late) == [(normalize(at(s)), "B", 1) for s in (11, 12)]
+    assert _rows(emitted.unionByName(late)) == _rows(counts.where("id <> 'end'"))
 
 
 def test_malformed_value_stops_the_query(spark, work):
