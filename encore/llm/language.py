@@ -169,7 +169,8 @@ def predicted(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
         lang, score = shared.value.predict(texts.tolist())
         return pd.DataFrame({"lang": lang, "score": score})
 
-    return predict(text)
+    # A filter on a deterministic function would run it again, in Python workers of its own.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

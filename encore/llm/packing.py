@@ -10,8 +10,10 @@ length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import os
+import threading
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ RANK_BLOCKS = 256
 #: Words remembered in each of two generations; those still in use move on to the newer one.
 CACHED_WORDS = 450_000
 DOCUMENTS_AT_ONCE = 250
+IDLE_SECONDS = 3
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
@@ -71,14 +74,27 @@ class WordEncoder:
 
 
 _encoders: dict[int, WordEncoder] = {}
+_releases: list[threading.Timer] = []
 
 
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker, kept between tasks."""
+@contextmanager
+def _encoder(tokenizer_json: str) -> Iterator[WordEncoder]:
+    """One encoder per Python worker, kept between tasks.
+
+    Spark hands its workers on to later jobs, so one that gets no further task of this
+    kind for ``IDLE_SECONDS`` gives the memory back."""
+    while _releases:
+        _releases.pop().cancel()
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
         _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
+    try:
+        yield _encoders[key]
+    finally:
+        release = threading.Timer(IDLE_SECONDS, _encoders.clear)
+        release.daemon = True
+        release.start()
+        _releases.append(release)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0,
@@ -93,15 +109,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     width = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer.value)
-        for batch in batches:
-            for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                part = batch.iloc[at: at + DOCUMENTS_AT_ONCE]
-                rows = [(doc, k // width, k // 4, min(width, len(ids) - k) // 4, zlib.crc32(ids[k: k + width]))
-                        for doc, ids in zip(part["doc_id"].tolist(),
-                                            (ids + end for ids in encoder.encode(part["text"].tolist())))
-                        for k in range(0, len(ids), width)]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        with _encoder(tokenizer.value) as encoder:
+            for batch in batches:
+                for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                    part = batch.iloc[at: at + DOCUMENTS_AT_ONCE]
+                    rows = [(doc, k // width, k // 4, min(width, len(ids) - k) // 4, zlib.crc32(ids[k: k + width]))
+                            for doc, ids in zip(part["doc_id"].tolist(),
+                                                (ids + end for ids in encoder.encode(part["text"].tolist())))
+                            for k in range(0, len(ids), width)]
+                    yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInPandas(cut, PIECE_SCHEMA)
