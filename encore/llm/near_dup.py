@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
@@ -25,7 +25,8 @@ BANDS, ROWS = 24, 5
 SAMPLES = BANDS * ROWS
 #: Shingles in at least this share of all documents weigh less than the others, down to a half.
 COMMON_SHARE = 0.01
-NEARBY = 4
+#: Texts of a bucket that are compared in one piece, and slots of their outlines.
+BLOCK, OUTLINE = 2000, 256
 
 _HASH_BITS = 44
 _SLOTS = 1 << 22
@@ -215,29 +216,86 @@ def _linked(pairs: DataFrame, profiles: DataFrame, weights, least: float) -> Dat
     return pairs.join(left, "a").join(right, "b").where(similar("one", "other")).select("a", "b")
 
 
+def _outline(packed: bytes, weights: Weights) -> bytes:
+    """A text's weight, and the weight in each of ``OUTLINE`` slots as bytes of a common unit, rounded up."""
+    hashes, n = _unpacked(packed)
+    slots = np.bincount((hashes % np.uint64(OUTLINE)).astype(np.int64), weights=weights.of(hashes, n), minlength=OUTLINE)
+    unit = np.float32(slots.max() / 254)
+    return np.array([slots.sum(), unit], dtype=np.float32).tobytes() + np.ceil(slots / unit).astype(np.uint8).tobytes()
+
+
+def _perhaps_similar(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Pairs of different classes in each cell whose outlines allow a similarity of ``least``.
+
+    Two texts share no more weight than the smaller one of each slot, so no similar pair is left out."""
+    ids, classes, block = (rows[name].to_numpy() for name in ("id", "class", "block"))
+    cells = rows[["bucket", "low", "high"]].to_numpy()
+    raw = np.frombuffer(b"".join(rows["outline"]), dtype=np.uint8).reshape(len(rows), 8 + OUTLINE)
+    total, unit = np.ascontiguousarray(raw[:, :8]).view(np.float32).T
+    slots = raw[:, 8:] * unit[:, None]
+    edges = np.flatnonzero(np.concatenate([[True], (cells[1:] != cells[:-1]).any(axis=1), [True]]))
+    crossing, least, found = cells[:, 1] != cells[:, 2], least - 1e-3, []
+    for start, end in zip(edges[:-1], edges[1:]):
+        for i in range(start, end - 1):
+            near = (classes[i + 1: end] != classes[i]) & (np.minimum(total[i + 1: end], total[i]) >= least * np.maximum(total[i + 1: end], total[i]))
+            if crossing[i]:
+                near &= block[i + 1: end] != block[i]
+            others = i + 1 + np.flatnonzero(near)
+            if len(others):
+                shared = np.minimum(slots[others], slots[i]).sum(axis=1)
+                others = others[shared >= least * (total[others] + total[i] - shared)]
+                found.append(np.column_stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])]))
+    return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64), columns=["a", "b"])
+
+
+def _open_pairs(rows: DataFrame, profiles: DataFrame, weights, least: float) -> DataFrame:
+    """``a, b``, the smaller id first: pairs in a bucket of ``rows(bucket, id, class)`` that stand in two classes and may be similar.
+
+    Large buckets are cut into blocks, and each two blocks meet in a cell of their own."""
+    @F.pandas_udf("binary")
+    def outline(column: pd.Series) -> pd.Series:
+        return column.map(lambda packed: _outline(packed, weights.value))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = (batch[cell] == batch[cell].iloc[-1]).all(axis=1)
+            rest, whole = batch[last], batch[~last]
+            if len(whole):
+                yield _perhaps_similar(whole, least)
+        if rest is not None:
+            yield _perhaps_similar(rest, least)
+
+    cell = ["bucket", "low", "high"]
+    several = (rows.groupBy("bucket").agg(F.min("class").alias("first"), F.max("class").alias("last"), F.count("*").alias("n"))
+               .where("first < last").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    several = materialize(rows.join(several, "bucket"))
+    outlines = profiles.join(several.select("id").distinct(), "id").select("id", outline("profile").alias("outline"))
+    dealt = (several.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "class"))
+    return dealt.join(outlines, "id").repartition(*cell).sortWithinPartitions(*cell).mapInPandas(compare, "a long, b long").distinct()
+
+
 def _links(members: DataFrame, profiles: DataFrame, weights, least: float) -> DataFrame:
-    """Verified links that join the similar texts of each bucket.
+    """Verified links that join the similar texts of each bucket of ``members(bucket, id, size)``.
 
-    Every member is compared with the most central member of its bucket, the one whose
+    Every member is first compared with the most central member of its bucket, the one whose
     buckets hold the most texts: edited copies of one text resemble it more than each
     other.  This joins a group of copies at one comparison each.  A bucket may still hold
-    several classes: all of a few, or unrelated texts around one common passage.  One
-    member of each is compared with the ``NEARBY`` next ones, in order of another band,
-    which similar texts mostly share as well."""
+    several classes, such as unrelated texts around one common passage.  There every two
+    texts of different classes are compared, unless they were before."""
     central = members.groupBy("id").agg(F.sum("size").alias("score"))
     leader = F.max_by("id", F.struct("score", -F.col("id"))).alias("a")
     first = materialize(members.join(central, "id").groupBy("bucket").agg(leader))
-    rows = materialize(members.join(first, "bucket").where("id <> a").select("bucket", "a", F.col("id").alias("b"), "other"))
-    found = materialize(_linked(rows.select("a", "b").distinct(), profiles, weights, least))
-
-    classes = materialize(components(found))
-    apart = (rows.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
-             .withColumn("class", F.coalesce("class_b", "b")).where(F.coalesce("class_a", "a") != F.col("class")))
-    one = apart.groupBy("bucket", "class").agg(F.min("b").alias("id"), F.min_by("other", "b").alias("other"))
-    order = Window.partitionBy("bucket").orderBy("other", "id")
-    following = F.array_compact(F.array(*[F.lead("id", k).over(order) for k in range(1, NEARBY + 1)]))
-    pairs = one.select("id", following.alias("following")).select(F.col("id").alias("a"), F.explode("following").alias("b"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rows = materialize(members.join(first, "bucket").where("id <> a").select("bucket", "a", "id"))
+    tested = rows.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    found = materialize(_linked(tested, profiles, weights, least))
+
+    classes = components(found).toDF("id", "class")
+    rows = rows.join(classes, "id", "left").select("bucket", "id", F.coalesce("class", "id").alias("class"))
+    pairs = _open_pairs(materialize(rows), profiles, weights, least).join(tested, ["a", "b"], "left_anti")
     return found.union(_linked(pairs, profiles, weights, least))
 
 
@@ -263,8 +321,8 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_column: str
     copies = materialize(worded.groupBy("digest").agg(F.min("id").alias("first")))
     distinct = worded.join(copies, "digest")
     members = (distinct.where("id = first").dropDuplicates(["id", "digest"])
-               .select("id", "bands", F.posexplode("bands").alias("band", "value"))
-               .select("id", F.xxhash64("band", "value").alias("bucket"), F.get("bands", (F.col("band") + 1) % BANDS).alias("other")))
+               .select("id", F.posexplode("bands").alias("band", "value"))
+               .select("id", F.xxhash64("band", "value").alias("bucket")))
     shared = materialize(members.distinct().groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = materialize(members.distinct().join(shared, "bucket"))
     wanted = materialize(members.select("id").distinct())
