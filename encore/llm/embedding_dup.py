@@ -3,9 +3,9 @@
 A first neighbour graph comes from sorting the vectors by random hyperplane codes.
 Each round then compares the neighbours of every vector with each other, as
 neighbours of neighbours are often neighbours, and keeps what improves the lists.
-Links of at least the wanted cosine join vectors to components.  A list shorter than
-a vector's links is saturated, so the links are at last counted over the whole
-component, in blocks.  A sample of vectors compared with all others audits the recall.
+Links of at least the wanted cosine join vectors to components; all that are met are
+kept, also those that a list has no room for.  A list of nothing but links is saturated
+and doubles.  The links are at last counted over the whole component, in blocks.  A sample of vectors compared with all others audits the recall.
 """
 
 from __future__ import annotations
@@ -83,20 +83,30 @@ def _adjacent(vectors: DataFrame, forest: int) -> DataFrame:
             .mapInPandas(compare, "a long, b long, cosine double").where("a <> b"))
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """The ``NEIGHBOURS`` best of each vector's pairs, either way round."""
+def _rooms(graph: DataFrame, least: float) -> DataFrame:
+    """``a, room, worst`` per list: its length from now on, twice as long if it was full of links, and the cosine to beat."""
+    lists = graph.groupBy("a").agg(F.min("cosine").alias("worst"), F.max("room").alias("room"), F.count("*").alias("n"))
+    full, saturated = F.col("n") >= F.col("room"), F.col("worst") >= least
+    return lists.select("a", F.when(full & saturated, 2 * F.col("room")).otherwise(F.col("room")).alias("room"),
+                        F.when(full & ~saturated, F.col("worst")).otherwise(-1.0).alias("worst"))
+
+
+def _nearest(pairs: DataFrame, rooms: DataFrame | None = None) -> DataFrame:
+    """The best of each vector's pairs, either way round: ``NEIGHBOURS``, or as many as ``rooms`` says."""
     both = pairs.union(pairs.select("b", "a", "cosine")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+    both = both.withColumn("rank", rank)
+    both = both.join(rooms.select("a", "room"), "a", "left") if rooms else both.withColumn("room", F.lit(None).cast("int"))
+    return both.withColumn("room", F.coalesce("room", F.lit(NEIGHBOURS))).where("rank <= room").drop("rank")
 
 
-def _descended(graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Pairs of neighbours of one vector that would improve the list of either."""
-    worst = graph.groupBy("a").agg(F.min("cosine").alias("worst")).withColumnRenamed("a", "id")
+def _descended(graph: DataFrame, rooms: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Pairs of neighbours of one vector that would improve the list of either, or link what that vector doesn't."""
+    worst = rooms.select(F.col("a").alias("id"), "worst")
     known = vectors.join(worst, "id", "left").select(F.col("id").alias("b"), "vector", F.coalesce("worst", F.lit(-1.0)).alias("worst"))
-    around = (graph.select("a", "b").union(graph.select("b", "a")).distinct()
+    around = (graph.select("a", "b", "cosine").union(graph.select("b", "a", "cosine")).groupBy("a", "b").agg((F.max("cosine") >= least).alias("linked"))
               .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b"))))
-              .where(F.col("rank") <= 2 * NEIGHBOURS).join(known, "b"))
+              .join(rooms.select("a", "room"), "a").where("rank <= 2 * room").join(known, "b"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -104,22 +114,23 @@ def _descended(graph: DataFrame, vectors: DataFrame) -> DataFrame:
             batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             last = batch["a"] == batch["a"].iloc[-1]
             rest, whole = batch[last], batch[~last]
-            yield _improving(whole)
+            yield _improving(whole, least)
         if rest is not None:
-            yield _improving(rest)
+            yield _improving(rest, least)
 
-    return (around.select("a", "b", "vector", "worst").repartition("a").sortWithinPartitions("a")
+    return (around.select("a", "b", "vector", "worst", "linked").repartition("a").sortWithinPartitions("a")
             .mapInPandas(compare, "a long, b long, cosine double"))
 
 
-def _improving(rows: pd.DataFrame) -> pd.DataFrame:
+def _improving(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     found = []
-    hubs, ids, worst = rows["a"].to_numpy(), rows["b"].to_numpy(), rows["worst"].to_numpy()
+    hubs, ids, worst, linked = (rows[name].to_numpy() for name in ("a", "b", "worst", "linked"))
     bounds = np.flatnonzero(np.concatenate([[True], hubs[1:] != hubs[:-1], [True]])) if len(rows) else []
     for start, end in zip(bounds[:-1], bounds[1:]):
         matrix = _matrix(rows["vector"].iloc[start:end])
         cosine = np.triu(matrix @ matrix.T, 1)
-        i, j = np.nonzero((cosine > np.minimum(worst[start:end, None], worst[None, start:end])) & (cosine > 0))
+        better = (cosine > np.minimum(worst[start:end, None], worst[None, start:end])) & (cosine > 0)
+        i, j = np.nonzero(better | (cosine >= least) & ~(linked[start:end, None] & linked[None, start:end]) & np.triu(np.ones_like(better), 1))
         found.append(np.column_stack([ids[start + i], ids[start + j], cosine[i, j]]).reshape(-1, 3))
     pairs = np.concatenate(found) if found else np.zeros((0, 3))
     return pd.DataFrame({"a": pairs[:, 0].astype(np.int64), "b": pairs[:, 1].astype(np.int64), "cosine": pairs[:, 2]})
@@ -176,24 +187,31 @@ def linked_vectors(table: DataFrame, least: float = COSINE, id_column: str = "ve
     Only vectors of one label are compared.  Unusable vectors (see ``unit_vectors``) link with
     nothing and are kept; rows that share an id count as one vector."""
     vectors = materialize(unit_vectors(table, id_column, vector_column, label_column))
-    pairs = None
+    copies = vectors.groupBy("label", "vector").agg(F.min("id").alias("first"))
+    links = materialize(vectors.join(copies, ["label", "vector"]).where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    distinct = materialize(copies.select(F.col("first").alias("id"), "label", "vector"))
+    graph = rooms = None
     for forest in range(MOST_FORESTS):
-        grown = _adjacent(vectors, forest)
-        graph = materialize(_nearest(grown if pairs is None else pairs.union(grown)))
-        links = graph.where(F.col("cosine") >= least)
+        grown = materialize(_adjacent(distinct, forest))
+        links = links.union(grown.where(F.col("cosine") >= least).select("a", "b"))
+        graph = materialize(_nearest(graph.select("a", "b", "cosine").union(grown) if graph else grown, rooms))
         size = None
         for _ in range(MOST_ROUNDS):
-            better = materialize(_descended(graph, vectors))
-            links = links.union(better.where(F.col("cosine") >= least))
-            graph = materialize(_nearest(graph.union(better)))
+            rooms = materialize(_rooms(graph, least))
+            better = materialize(_descended(graph, rooms, distinct, least))
+            links = links.union(better.where(F.col("cosine") >= least).select("a", "b"))
+            graph = materialize(_nearest(graph.select("a", "b", "cosine").union(better), rooms))
             now = graph.agg(F.round(F.sum("cosine"), 3)).first()[0] or 0.0
             if size is not None and now <= size * 1.001:
                 break
             size = now
-        pairs = materialize(graph.union(links).distinct())
-        classes = materialize(components(pairs.where(F.col("cosine") >= least).select("a", "b")))
-        if _audit(vectors, classes, least) >= LEAST_RECALL:
+        links = materialize(links.distinct())
+        classes = materialize(components(links))
+        recall = _audit(vectors, classes, least)
+        if recall >= LEAST_RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.3f} of a sample's links were found after {MOST_FORESTS} forests; at least {LEAST_RECALL} are needed")
     found = classes.join(_link_counts(vectors, classes, least), "id", "left")
     component = F.coalesce("component", F.col(id_column))
     return table.select(id_column).join(found, F.col(id_column) == F.col("id"), "left").select(
