@@ -41,6 +41,14 @@ def _valid(kind: Column, value: Column) -> Column:
             .otherwise(F.lit(True)))
 
 
+def _found_as(kind: Column, value: Column) -> Column:
+    """The kind of a valid match.  Card numbers in spaced groups with a wrong digit are candidates, null is neither.
+
+    Other invalid matches have no spaces, so the candidates' own pattern finds them, or too few or many digits for any seed's shape."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    return F.when(_valid(kind, value), kind).when((kind == "card") & value.contains(" ") & digits.between(13, 19), F.lit(LEARNT))
+
+
 def matches(texts: DataFrame) -> DataFrame:
     """``key, kind, start, end, value, before`` of all matches in ``texts(key, text)``, with the word before each.
 
@@ -60,7 +68,7 @@ def matches(texts: DataFrame) -> DataFrame:
     start = F.sum("length").over(order) - F.col("length")
     placed = pieces.dropDuplicates(["key", "kind", "nth"]).select(
         "key", "kind", "value", start.alias("start"), F.lag("last_word").over(order).alias("before"))
-    return (placed.where(F.col("value").isNotNull() & _valid(F.col("kind"), F.col("value")))
+    return (placed.where("value IS NOT NULL").withColumn("kind", _found_as(F.col("kind"), F.col("value"))).where("kind IS NOT NULL")
             .select("key", "kind", "start", (F.col("start") + F.length("value")).alias("end"), "value", "before"))
 
 
