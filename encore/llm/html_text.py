@@ -2,7 +2,7 @@
 
 Markup that names its purpose (menus, footers, adverts, scripts ...) is left out.
 Pages are then dealt by host and path, so each meets the page of its host with the
-nearest URL.  Their text lines are aligned by longest common subsequence: lines that
+nearest URL and another text.  Their text lines are aligned by longest common subsequence: lines that
 both share are the site's frame and go, unless they stand in a page's article.
 """
 
@@ -32,6 +32,10 @@ _NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:
     subscribe|share|social|related|comments?|disqus|contentinfo|complementary)(?![a-z])""", re.VERBOSE)
 
 
+#: Pages that share this part of their text are copies, which tell nothing about the site's frame.
+COPIED = 0.95
+
+
 class Line(NamedTuple):
     text: str
     in_article: bool
@@ -117,6 +121,23 @@ def _nearest(page: Page, others: list[Page | None]) -> Page | None:
     return max((other for other in others if other and other.host == page.host), key=shared, default=None)
 
 
+def _copied(page: Page, other: Page) -> bool:
+    own, its = ({line.text for line in each.lines} for each in (page, other))
+    return page.host == other.host and sum(map(len, own & its)) >= COPIED * max(sum(map(len, own)), sum(map(len, its)))
+
+
+def _runs(pages: Iterator[Page]) -> Iterator[list[Page]]:
+    """Pages in their order, copies that follow each other together; equal lines are held once."""
+    run: list[Page] = []
+    for page in pages:
+        if run and not _copied(page, run[0]):
+            yield run
+            run = []
+        run.append(page._replace(lines=run[0].lines) if run and page.lines == run[0].lines else page)
+    if run:
+        yield run
+
+
 def main_text(page: Page, neighbour: Page | None) -> str:
     shared = set()
     if neighbour and not all(line.in_article for line in page.lines):
@@ -145,16 +166,17 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
                 yield Page(None if pd.isna(row.page_id) else int(row.page_id), row.url, row.host, row.path, lines_of(row.html))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pages_read = read(batches)
-        before, page, rows = None, next(pages_read, None), []
-        while page:
-            after = next(pages_read, None)
-            others = [other for other in (before, after) if other and other.page_id != page.page_id]
-            text = main_text(page, _nearest(page, others))
-            rows.append((page.page_id, page.url, text, len(text)))
-            before, page = page, after
-            if len(rows) == 1000 or not page:
-                yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"]).astype({"page_id": "Int64"})
-                rows = []
+        runs = _runs(read(batches))
+        before, run, rows = None, next(runs, None), []
+        while run:
+            after = next(runs, None)
+            for page in run:
+                others = [other for other in (before, after and after[0]) if other and other.page_id != page.page_id]
+                text = main_text(page, _nearest(page, others))
+                rows.append((page.page_id, page.url, text, len(text)))
+                if len(rows) == 1000 or not after and page is run[-1]:
+                    yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"]).astype({"page_id": "Int64"})
+                    rows = []
+            before, run = run[-1], after
 
     return dealt.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
