@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, embedding_dup, html_text, language, near_dup, packing, pii, secrets, substring_dup, warc
+from encore.llm import (decontaminate, embedding_dup, html_text, inner_product, language, near_dup, packing, periodic, pii, secrets,
+                        substring_dup, warc)
 from encore.llm.spans import of_kinds, spans_text
 from encore.llm.tables import read
 from encore.plans.workspace import fresh_dir
@@ -73,3 +74,20 @@ def near_duplicate_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, table_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one holds."""
     return substring_dup.remove_repeated(read(spark, table_dir, "documents")).drop("kept")
+
+
+def largest_inner_products(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten vectors of greatest inner product for every embedding whose id is divisible by 100."""
+    vectors = read(spark, table_dir, "embeddings")
+    return inner_product.largest_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs, counted and digested, the most repeated one, and a digest of the collapsed text."""
+    found = periodic.find_runs(docs.select("doc_id", "text")).withColumn("most", periodic.most_repeated(F.col("runs")))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", *(run[name].cast("string") for name in (
+        "start", "length", "period"))), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
