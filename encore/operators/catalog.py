@@ -242,3 +242,20 @@ def artist_catalog_summary(catalog: DataFrame, threshold: float = POPULARITY_THR
         F.count_if(is_popular("popularity", threshold)).alias("popular"),
         F.max("written_at").alias("last_written"),
     )
+
+
+def artist_collaborations(plays: DataFrame) -> DataFrame:
+    """Artists credited together: one row per pair of different names that a play credits, the
+    lesser name (in byte order) first, with the plays and distinct track ids of the pair.
+
+    Plays with the same names and id are counted before they are fanned out to pairs, so a hit
+    played by millions makes its pairs once per task, not once per play."""
+    names = F.array_sort(F.array_distinct(F.col("artists")["name"]))
+    counted = (plays.select("id", "ts", names.alias("names")).where(F.size("names") > 1)
+               .groupBy("names", "id").agg(F.count(F.lit(1)).alias("plays"), F.min("ts").alias("first_play"), F.max("ts").alias("last_play")))
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("artist_a"), b.alias("artist_b")))))
+    summed = [F.sum("plays").alias("plays"), F.min("first_play").alias("first_play"), F.max("last_play").alias("last_play")]
+    by_track = (counted.select(F.explode(pairs).alias("pair"), "id", "plays", "first_play", "last_play")
+                .groupBy("pair.artist_a", "pair.artist_b", "id").agg(*summed))
+    return by_track.groupBy("artist_a", "artist_b").agg(summed[0], F.count(F.lit(1)).alias("tracks"), *summed[1:])

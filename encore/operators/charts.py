@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.timing import interval, micros
+from encore.functions.timing import interval, micros, utc_date
 from encore.functions.trend import NEW_LABEL, change_pct, trend_label
 
 DEFAULT_LENGTH = "2 seconds"
@@ -268,3 +268,20 @@ def chart_runs(chart: DataFrame) -> DataFrame:
         F.min("tick").alias("first_tick"),
         F.max("tick").alias("last_tick"),
     )
+
+
+def daily_charts(plays: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` tracks of each UTC day with their chart history up to that day.
+
+    ``name`` is the one the track had in its latest play of the day.  ``prev_rank`` is its rank on
+    the chart of the calendar day before, ``best_rank`` and ``days_charted`` look back over all charts.
+    The history reads only chart rows: at most one per day for a track."""
+    latest = F.max_by("name", F.struct("ts", "partition", "offset")).alias("name")
+    counts = plays.groupBy(utc_date(F.col("ts")).alias("chart_date"), "id").agg(F.count(F.lit(1)).alias("plays"), latest)
+    chart = top_k(counts, "chart_date", [F.desc("plays"), F.asc("id")], k)
+    earlier = Window.partitionBy("id").orderBy("chart_date")
+    so_far = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day_before = F.lag("chart_date").over(earlier) == F.date_sub("chart_date", 1)
+    return chart.select(
+        "chart_date", "rank", "id", "name", "plays", F.when(day_before, F.lag("rank").over(earlier)).alias("prev_rank"),
+        F.min("rank").over(so_far).alias("best_rank"), F.count(F.lit(1)).over(so_far).alias("days_charted"))

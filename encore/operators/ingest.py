@@ -96,6 +96,17 @@ def validate(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _message(accepted: Column) -> Column:
+    """A checked message with its ``track`` when accepted and its raw ``payload`` when rejected."""
+    return F.struct("received_at", "feed", "reason", F.when(accepted, F.struct(*TRACK_COLUMNS)).alias("track"),
+                    F.when(~accepted, F.col("payload")).alias("payload"))
+
+
+def messages_once(checked: DataFrame) -> DataFrame:
+    """:func:`messages` for a stream, which keeps the first copy of each message it meets."""
+    return checked.select("msg_id", _message(F.col("reason").isNull()).alias("_m")).dropDuplicates(["msg_id"]).select("msg_id", "_m.*")
+
+
 def messages(checked: DataFrame) -> DataFrame:
     """One row per msg_id: ``received_at``, ``feed``, ``reason``, the flattened
     ``track`` when accepted and the raw ``payload`` when rejected.
@@ -104,15 +115,8 @@ def messages(checked: DataFrame) -> DataFrame:
     before filtering on ``reason`` also keeps the validation in one place: a
     filter on an aggregate's result is evaluated after it, so the optimizer
     cannot copy the whole validation expression into an earlier filter."""
-    accepted = F.col("reason").isNull()
-    record = F.struct(
-        "received_at",
-        "feed",
-        "reason",
-        F.when(accepted, F.struct(*TRACK_COLUMNS)).alias("track"),
-        F.when(~accepted, F.col("payload")).alias("payload"),
-    )
-    return checked.groupBy("msg_id").agg(F.any_value(record).alias("_m")).select("msg_id", "_m.*")
+    record = F.any_value(_message(F.col("reason").isNull())).alias("_m")
+    return checked.groupBy("msg_id").agg(record).select("msg_id", "_m.*")
 
 
 def normalize_events(checked: DataFrame) -> DataFrame:
@@ -123,9 +127,18 @@ def normalize_events(checked: DataFrame) -> DataFrame:
 
 def rejected_events(checked: DataFrame) -> DataFrame:
     """Rejected messages, once per msg_id, exactly as landed, with the reason."""
-    return messages(checked).where(F.col("reason").isNotNull()).select(
-        "msg_id", "received_at", "feed", "payload", "reason"
-    )
+    return rejected(messages(checked))
+
+
+def rejected(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "feed", "payload", "reason")
+
+
+def topic_records(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The topic's records for accepted messages: one partition, the msg_id as offset, the receive time as ``ts``."""
+    return messages.where(F.col("reason").isNull()).select("msg_id", "received_at", "track.*").select(
+        F.lit(0).alias("partition"), F.col("msg_id").alias("offset"), F.col("received_at").alias("ts"),
+        F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), track_json().alias("value"))
 
 
 def track_json(prefix: str = "") -> Column:

@@ -309,3 +309,27 @@ n AS (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition
 SELECT "partition", "offset" + 1 AS first_missing, nxt - 1 AS last_missing, nxt - "offset" - 1 AS missing
 FROM n WHERE nxt - "offset" > 1
 """
+
+DAILY_CHARTS_SQL = PLAYS_CTE + """,
+counts AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS chart_date, id, count(*) AS plays,
+         arg_max(name, (epoch_us(ts), "partition", "offset")) AS name
+  FROM plays GROUP BY 1, 2
+),
+chart AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chart_date ORDER BY plays DESC, id) AS rank FROM counts) WHERE rank <= 10
+)
+SELECT c.chart_date, CAST(c.rank AS INTEGER) AS rank, c.id, c.name, c.plays,
+       CAST((SELECT p.rank FROM chart p WHERE p.id = c.id AND p.chart_date = c.chart_date - 1) AS INTEGER) AS prev_rank,
+       CAST((SELECT min(p.rank) FROM chart p WHERE p.id = c.id AND p.chart_date <= c.chart_date) AS INTEGER) AS best_rank,
+       (SELECT count(*) FROM chart p WHERE p.id = c.id AND p.chart_date <= c.chart_date) AS days_charted
+FROM chart c
+"""
+
+ARTIST_COLLABORATIONS_SQL = PLAYS_CTE + """,
+names AS (SELECT DISTINCT "partition", "offset", ts, id, artist FROM credits)
+SELECT a.artist AS artist_a, b.artist AS artist_b, count(*) AS plays, count(DISTINCT a.id) AS tracks,
+       min(a.ts) AS first_play, max(a.ts) AS last_play
+FROM names a JOIN names b ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.artist < b.artist
+GROUP BY 1, 2
+"""

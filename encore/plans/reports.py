@@ -99,6 +99,11 @@ def artist_plays(spark: SparkSession, table_dir: str) -> DataFrame:
     return _credits(spark, table_dir)
 
 
+def artist_collaborations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of artists credited together, with their common plays and tracks."""
+    return catalog.artist_collaborations(_plays(spark, table_dir, ["artists", "id"]))
+
+
 def artist_track_sets(spark: SparkSession, table_dir: str, every=charts.DEFAULT_EVERY) -> DataFrame:
     """Per window and artist, the sorted set of distinct ten-field tracks played."""
     return catalog.artist_track_sets(_plays(spark, table_dir), every)

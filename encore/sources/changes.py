@@ -34,8 +34,8 @@ def part_name(run: str, batch_id: int) -> str:
 
 
 def write_part(rows: DataFrame, folder: str, run: str, batch_id: int, fmt: str = "parquet", **options) -> None:
-    """Write a micro-batch's rows as a folder of their own, which no other attempt shares."""
-    rows.write.format(fmt).options(**options).save(f"{folder.rstrip('/')}/{part_name(run, batch_id)}-{uuid.uuid4().hex[:8]}")
+    """Write a micro-batch's rows under its name, in a folder that no other attempt shares."""
+    rows.write.format(fmt).options(**options).save(f"{folder.rstrip('/')}/{part_name(run, batch_id)}/{uuid.uuid4().hex[:8]}")
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class ChangingTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged rows; none if nothing was written yet."""
         version = snapshots.current_version(spark, self.root)
-        paths = committed_parts(spark, f"{self._folder(version or 0)}/*")
+        paths = committed_parts(spark, f"{self._folder(version or 0)}/*/*")
         if version is not None:
             paths.append(snapshots.version_path(self.root, version))
         return self.merge(spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema))
@@ -61,9 +61,9 @@ class ChangingTable:
     def add(self, rows: DataFrame, run: str, batch_id: int) -> None:
         """Merge a micro-batch's rows into the table, once."""
         spark = rows.sparkSession
-        if not committed_parts(spark, f"{self._folder('*')}/{part_name(run, batch_id)}-*"):
+        if not committed_parts(spark, f"{self._folder('*')}/{part_name(run, batch_id)}/*"):
             write_part(self.merge(rows), self._folder(snapshots.current_version(spark, self.root) or 0), run, batch_id)
-        if len(committed_parts(spark, f"{self._folder(snapshots.current_version(spark, self.root) or 0)}/*")) >= self.compact_after:
+        if len(committed_parts(spark, f"{self._folder(snapshots.current_version(spark, self.root) or 0)}/*/*")) >= self.compact_after:
             self.replace(self.read(spark))
 
     def replace(self, rows: DataFrame) -> str:
@@ -72,5 +72,5 @@ class ChangingTable:
 
     def other_runs(self, spark: SparkSession, run: str) -> bool:
         """Whether another run has added to the table."""
-        parts = committed_parts(spark, f"{self._folder('*')}/*")
-        return any(not part.rsplit("/", 1)[1].startswith(f"{run}-") for part in parts)
+        parts = committed_parts(spark, f"{self._folder('*')}/*/*")
+        return any(not part.rsplit("/", 2)[1].startswith(f"{run}-") for part in parts)

@@ -27,24 +27,22 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, root: str) -> dict[int, bool]:
-    """Every version folder under ``root`` and whether it is committed."""
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of all version folders under ``root``, committed or not."""
     fs, p = _hadoop_path(spark, root)
-    if not fs.exists(p):
-        return {}
-    found = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            found[int(name[len(_PREFIX):])] = bool(fs.exists(marker))
-    return found
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(name[len(_PREFIX):]) for name in names if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit()]
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    fs, marker = _hadoop_path(spark, f"{version_path(root, version)}/_SUCCESS")
+    return fs.exists(marker)
 
 
 def current_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """The greatest committed version (below ``below`` if given), or None."""
-    committed = [v for v, ok in versions(spark, root).items() if ok and (below is None or v < below)]
-    return max(committed) if committed else None
+    newest_first = sorted((v for v in versions(spark, root) if below is None or v < below), reverse=True)
+    return next((v for v in newest_first if is_committed(spark, root, v)), None)
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None,
@@ -71,8 +69,10 @@ def write_next_version(df: DataFrame, root: str, partition_by: list[str] | None
 def read_current(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
     """The current version of the table at ``root``, or None if it has none."""
     v = current_version(spark, root, below)
-    if v is None:
-        return None
+    return None if v is None else read_version(spark, root, v, schema)
+
+
+def read_version(spark: SparkSession, root: str, v: int, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -79,3 +79,9 @@ def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def stream_envelopes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                      glob: str | None = None) -> DataFrame:
     return stream_parquet(spark, folder, schemas.LISTEN_ENVELOPE, max_files_per_trigger, glob)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder that a stream may follow before anything has landed there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)

@@ -5,8 +5,9 @@ start at 0 again under a new checkpoint.  Rows are therefore written under the n
 run, which lives as long as its checkpoint, and the batch id.  Readers take committed
 folders only, so they see a micro-batch whole or not at all.
 
-State that only the query itself reads lies beside its checkpoint, one version per
-micro-batch; a replay starts from the version before its own and writes its own anew.
+State that only the query itself reads lies beside its checkpoint.  Every micro-batch writes
+the version of its number, so the next one opens it by name, and a replay starts from the
+version before its own.  Neither this nor a write looks at what earlier micro-batches left.
 """
 
 from __future__ import annotations
@@ -29,19 +30,19 @@ def run_of(spark: SparkSession, checkpoint: str) -> str:
 
 def write_batch_rows(df: DataFrame, out: str, run: str, batch_id: int, fmt: str = "parquet", **options) -> None:
     """Append one micro-batch's rows to ``out``, unless an earlier attempt has."""
-    if not committed_parts(df.sparkSession, f"{out.rstrip('/')}/{part_name(run, batch_id)}-*"):
+    if not committed_parts(df.sparkSession, f"{out.rstrip('/')}/{part_name(run, batch_id)}/*"):
         write_part(df, out, run, batch_id, fmt, **options)
 
 
 def read_batches(spark: SparkSession, out: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """All rows committed by :func:`write_batch_rows`."""
-    paths = committed_parts(spark, f"{out.rstrip('/')}/*")
+    paths = committed_parts(spark, f"{out.rstrip('/')}/*/*")
     return spark.read.format(fmt).schema(schema).options(**options).load(paths) if paths else spark.createDataFrame([], schema)
 
 
 def state_before(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:
-    """The state table as it was before micro-batch ``batch_id``."""
-    return snapshots.read_current(spark, root, schema, below=batch_id + 1)
+    """The state that the micro-batch before ``batch_id`` left, if there was one."""
+    return snapshots.read_version(spark, root, batch_id, schema) if batch_id else None
 
 
 def write_state(df: DataFrame, root: str, batch_id: int) -> None:

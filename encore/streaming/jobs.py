@@ -161,7 +161,8 @@ def start_top_chart(spark: SparkSession, source: LandedFiles, out: str, checkpoi
 
 TREND_SCHEMA = "tick timestamp, id string, plays bigint, prev_plays bigint, change_pct bigint, label string"
 CHART_SCHEMA = "tick timestamp, rank int, id string, plays bigint, label string"
-_HORIZON_SCHEMA = "horizon timestamp"
+#: One row per id carried along; a single row without an id if there is none.
+_CHART_STATE = "horizon timestamp, id string"
 
 
 class _DenseTrend:
@@ -176,8 +177,8 @@ class _DenseTrend:
     With ``k`` set, only the top ``k`` per tick are written.  The idle rows that can
     reach them belong to the ``k`` smallest ids seen so far (zero rows rank by id),
     so the state is those ``k`` ids and the horizon, and a new id gets idle rows
-    only if it is smaller than the ``k``-th of them.  This state is versioned per
-    micro-batch under ``state``, so a replayed batch starts from the same state.
+    only if it is smaller than the ``k``-th of them.  Every micro-batch writes this
+    state under ``state``, so a replayed batch starts from the same state.
     Without ``k``, every id seen is kept with its first tick, in a table that each
     micro-batch adds its new ids to."""
 
@@ -205,35 +206,36 @@ class _DenseTrend:
         spark = trend_rows.sparkSession
         rows = trend_rows.select("tick", "id", "plays", "prev_plays", "change_pct", "label").persist()
         newest = rows.agg(F.max("tick")).first()[0]
+        state = state_before(spark, self.state, batch_id, _CHART_STATE)
+        carried = state.collect() if state is not None else []  # at most k rows
+        prev_h = carried[0]["horizon"] if carried else None
         if newest is None:
+            self._keep(spark, carried, batch_id)
             rows.unpersist()
             return
-        horizon = state_before(spark, f"{self.state}/horizon", batch_id, _HORIZON_SCHEMA)
-        prev_h = horizon.first()["horizon"] if horizon is not None else None
         new_h = max(newest, prev_h) if prev_h is not None else newest
+        kept = [None]
         if self.k:
-            smallest = state_before(spark, f"{self.state}/smallest", batch_id, "id string")
+            known = sorted((row["id"] for row in carried), key=str.encode)
+            smallest = spark.createDataFrame([(id_,) for id_ in known], "id string")
             ids = rows.select("id").distinct()
-            if smallest is None:
-                candidates = ids
-                everyone = ids
-            else:
-                kth, n = smallest.agg(F.max("id"), F.count(F.lit(1))).first()
-                new_small = ids if n < self.k else ids.where(F.col("id") < F.lit(kth))
-                candidates = smallest.unionByName(new_small).distinct()
-                everyone = smallest.unionByName(ids).distinct()
+            new_small = ids if len(known) < self.k else ids.where(F.col("id") < F.lit(known[-1]))
+            candidates = smallest.unionByName(new_small).distinct()
             filled = self._filled(rows.join(candidates, "id", "left_semi"), smallest, prev_h, new_h)
             write_batch_rows(charts.rank_with_idle(rows, filled, self.k), self.out, self.run, batch_id)
-            write_state(everyone.orderBy("id").limit(self.k), f"{self.state}/smallest", batch_id)
+            kept = [row["id"] for row in candidates.orderBy("id").limit(self.k).collect()]
         else:
             # A replay finds its own ids in the table too; those came after the horizon.
             seen = self.seen.read(spark).where(F.col("first_tick") <= F.lit(prev_h).cast("timestamp")).select("id")
             write_batch_rows(self._filled(rows, seen, prev_h, new_h), self.out, self.run, batch_id)
             firsts = rows.groupBy("id").agg(F.min("tick").alias("first_tick"))
             self.seen.add(firsts.join(seen, "id", "left_anti"), self.run, batch_id)
-        write_state(spark.createDataFrame([(new_h,)], _HORIZON_SCHEMA), f"{self.state}/horizon", batch_id)
+        self._keep(spark, [(new_h, id_) for id_ in kept], batch_id)
         rows.unpersist()
 
+    def _keep(self, spark: SparkSession, state: list, batch_id: int) -> None:
+        write_state(spark.createDataFrame(state, _CHART_STATE).coalesce(1), self.state, batch_id)
+
 
 def start_play_trend_dense(spark: SparkSession, source: LandedFiles, out: str, checkpoint: str,
                            length=charts.DEFAULT_LENGTH, slide=charts.DEFAULT_SLIDE,
@@ -370,6 +372,40 @@ def start_catalog_job(spark: SparkSession, source: LandedFiles, snapshot_path: s
 # Ingest -------------------------------------------------------------------------------
 
 
+def start_publishing(spark: SparkSession, source: LandedFiles, topic_out: str, quarantine_out: str, checkpoint: str,
+                     topic: str = ingest.DEFAULT_TOPIC, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish the tracks of landed listen messages as a topic that other streams can follow.
+
+    Accepted messages become topic records under ``topic_out``, rejected ones go to ``quarantine_out``
+    with their reason, each once per msg_id.  Both are written by file sinks, whose logs name the
+    committed files: a stream over ``topic_out`` reads each record once, and none of a failed attempt."""
+    # The dedupe stands between validation and the filters on its result, which would otherwise repeat it.
+    messages = ingest.messages_once(ingest.validate(source.envelopes(spark)))
+    cp = checkpoint.rstrip("/")
+    return [_start(ingest.topic_records(messages, topic), f"{cp}/topic", trigger, out=topic_out),
+            _start(ingest.rejected(messages), f"{cp}/quarantine", trigger, out=quarantine_out)]
+
+
+def start_listen_to_chart(spark: SparkSession, source: LandedFiles, topic_out: str, quarantine_out: str, chart_out: str,
+                          checkpoint: str, length=charts.DEFAULT_LENGTH, slide=charts.DEFAULT_SLIDE, k: int = 10,
+                          topic: str = ingest.DEFAULT_TOPIC, lateness: str = DEFAULT_LATENESS,
+                          trigger: dict | None = None) -> list[StreamingQuery]:
+    """From landed listen messages to the chart: :func:`start_publishing`, and :func:`start_chart_job`
+    over the topic it writes.
+
+    Each query resumes from its own checkpoint under ``checkpoint``, wherever the others stand: what
+    is published stays published, and the chart goes on from the first record it hasn't read.
+    Without a trigger, the chart starts once all landed messages are published."""
+    published = start_publishing(spark, source, topic_out, quarantine_out, f"{checkpoint.rstrip('/')}/ingest", topic, trigger)
+    if trigger is None:
+        for query in published:
+            query.awaitTermination()
+    tables.make_folder(spark, topic_out)
+    chart = start_chart_job(spark, LandedFiles(topic_out), chart_out, f"{checkpoint.rstrip('/')}/chart", length, slide, k,
+                            lateness, trigger)
+    return [*published, chart]
+
+
 def _publish(topic_out: str | KafkaTopic, quarantine_out: str, run: str):
     def write(messages: DataFrame, batch_id: int) -> None:
         checked = ingest.validate(messages).persist()

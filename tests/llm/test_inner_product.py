@@ -44,6 +44,7 @@ def test_coordinates_rule_out_most_vectors_but_none_that_matter():
     numbers = np.random.default_rng(1)
     vectors = numbers.normal(size=(3000, 16)) * 1000
     vectors[:20] = vectors[0] + numbers.normal(size=(20, 16)) * 50
+    vectors *= 4000 / np.sqrt((vectors ** 2).sum(axis=1))[:, None]
     lengths = np.sqrt((vectors ** 2).sum(axis=1))
     bucket = inner_product.Bucket(np.arange(3000), vectors, lengths)
     least = np.sort(vectors @ vectors[0])[-15]

@@ -11,6 +11,7 @@ from .conftest import data_dir, duck_rows, rows_of
 CASES = {
     "decode_tracks": R.DECODE_TRACKS_SQL,
     "artist_plays": R.ARTIST_PLAYS_SQL,
+    "artist_collaborations": R.ARTIST_COLLABORATIONS_SQL,
     "album_plays": R.ALBUM_PLAYS_SQL,
     "sliding_plays": R.SLIDING_PLAYS_SQL,
     "play_trend": R.PLAY_TREND_SQL,

@@ -282,3 +282,54 @@ def test_running_totals_count_records_that_land_days_late(spark, tmp_path):
     topic(spark, [(0, 0, at(0), value), (0, 1, at(1), value), (0, 3, at(400_001), value)]).coalesce(1).write.mode("append").parquet(landing)
     streams.start_track_play_totals(spark, source, out, checkpoint).awaitTermination()
     assert [row.plays for row in streams.read_track_play_totals(spark, out).collect()] == [4]
+
+
+def _message(track_id, **changes):
+    track = {"id": track_id, "name": "n", "disc_number": 1, "track_number": 1, "duration_ms": 1000, "popularity": 71,
+             "explicit": False, "album": {"name": "al"}, "artists": [{"name": "x"}]}
+    return json.dumps({"eventElement": [track | changes]})
+
+
+# Made-up listen messages: message 1 lands twice, 3 and 6 are rejected, 5 was received before its neighbours.
+LISTENED = [
+    [(1, at(0.1), _message("B")), (2, at(0.4), _message("B")), (3, at(0.5), "ping")],
+    [(1, at(0.1), _message("B")), (4, at(5.2), _message("A")), (5, at(1.5), _message("C"))],
+    [(6, at(6), _message("D", album=None)), (7, at(6.5), _message("B"))],
+    [(8, at(FAR), _message("end"))],
+]
+
+
+@pytest.mark.parametrize("stop_after", [None, "publishing", "chart"])
+def test_listen_messages_reach_the_chart_once(spark, work, stop_after):
+    """Also if all streams stop after each file, or only the chart falls behind."""
+    def start(**more):
+        return jobs.start_listen_to_chart(spark, LandedFiles(f"{work}/landed", max_files_per_trigger=1), f"{work}/topic",
+                                          f"{work}/rejected", f"{work}/chart", f"{work}/cp", k=2, **more)
+
+    for i, rows in enumerate(LISTENED):
+        envelopes(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/landed")
+        if stop_after == "chart":
+            list(map(_run, start()))
+        elif stop_after == "publishing" and i < 3:
+            list(map(_run, jobs.start_publishing(spark, LandedFiles(f"{work}/landed"), f"{work}/topic", f"{work}/rejected", f"{work}/cp/ingest")))
+    list(map(_run, start()))
+    assert sorted(r.offset for r in jobs.read_sink(spark, f"{work}/topic").collect()) == [1, 2, 4, 5, 7, 8]
+    assert sorted((r.msg_id, r.reason) for r in jobs.read_sink(spark, f"{work}/rejected").collect()) == [
+        (3, "malformed JSON"), (6, "album without name")]
+    played = [(0, i, at(s), json.dumps({"id": t})) for i, s, t in [(1, 0.1, "B"), (2, 0.4, "B"), (4, 5.2, "A"), (5, 1.5, "C"), (7, 6.5, "B")]]
+    want = charts.top_chart(charts.play_trend_dense(decode.plays(topic(spark, played), ["id"])), 2)
+    assert _rows(jobs.read_batch_rows(spark, f"{work}/chart", jobs.CHART_SCHEMA)) == _rows(want)
+
+
+def test_chart_state_is_read_by_number(spark, work, monkeypatch):
+    """A micro-batch looks at no folder that lists what earlier ones wrote."""
+    from encore.sources import snapshots
+
+    write = jobs._DenseTrend(f"{work}/out", "run", f"{work}/state", "1 second", 2)
+    trend = "tick timestamp, id string, plays bigint, prev_plays bigint, change_pct bigint, label string"
+    monkeypatch.setattr(snapshots, "versions", None)
+    for batch, rows in enumerate([[], [(at(1), "B", 1, 0, None, "NEW!")], [], [(at(3), "A", 2, 0, None, "NEW!")]]):
+        write(spark.createDataFrame(rows, trend), batch)
+        write(spark.createDataFrame(rows, trend), batch)
+    found = _rows(jobs.read_batch_rows(spark, f"{work}/out", jobs.CHART_SCHEMA))
+    assert found == [(at(1), 1, "B", 1, "NEW!"), (at(2), 1, "B", 0, "NEW!"), (at(3), 1, "A", 2, "NEW!"), (at(3), 2, "B", 0, "NEW!")]
