@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import threading
 import zlib
+from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -27,6 +28,7 @@ RANK_BLOCKS = 256
 #: Words remembered in each of two generations; those still in use move on to the newer one.
 CACHED_WORDS = 450_000
 DOCUMENTS_AT_ONCE = 250
+WORDS_AT_ONCE = 500
 IDLE_SECONDS = 3
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -44,20 +46,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """Smaller words with the same ids: case is dropped, a closing comma or stop stands alone."""
-        if not word.isascii() or "<" in word:
-            return (word,)
-        word = word.lower()
-        return (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[-2:-1].isalnum() else (word,)
+    def _words(text: str) -> list[bytes]:
+        """The tokenizer drops case, so words differing in it are one; only its special tokens, as ``<|...|>``, heed it."""
+        data = text.encode()
+        return (data if b"<|" in data else data.lower()).replace(b"\n", b" ").split(b" ")
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """Smaller words with the same ids: a comma or stop that closes a word stands alone."""
+        if word[-1:] in (b",", b".") and b"<" not in word and word[:-1].decode()[-1:].lower().isalnum():
+            return word[:-1], word[-1:]
+        return (word,)
+
+    def _encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words with their ids.  Those of ASCII letters alone are encoded many at a time: the last token of each closes it."""
+        plain = [word for word in words if word.isalpha()]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            group = plain[at: at + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(group).decode()], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, ends = ids.tobytes(), (np.flatnonzero(self.closes[ids]) + 1) * 4
+            yield from zip(group, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True)
+        others = [word for word in words if not word.isalpha()]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)):
+            yield word, array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        words = [self._words(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
         new = set().union(*words).difference(self.known)
@@ -65,11 +87,10 @@ class WordEncoder:
         self.known.update(kept)
         new.difference_update(kept)
         parts = {word: self._parts(word) for word in new}
-        unseen = list({part for several in parts.values() for part in several}.difference(self.known))
-        for word, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        self.known.update(self._encoded(list({part for several in parts.values() for part in several}.difference(self.known))))
         for word, several in parts.items():
-            self.known[word] = b"".join([self.known[part] for part in several])
+            if len(several) > 1:
+                self.known[word] = b"".join([self.known[part] for part in several])
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
