@@ -85,7 +85,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> np.uint64(_HASH_BITS)).astype(np.int64), keys & np.uint64(2**_HASH_BITS - 1), counts
 
 
-def _slices(texts: pd.Series, characters: int = 2_000_000) -> Iterator[list[str]]:
+def _slices(texts: pd.Series, characters: int = 400_000) -> Iterator[list[str]]:
     """Runs of texts with about so many characters together."""
     held, size = [], 0
     for text in texts:
