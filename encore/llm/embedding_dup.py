@@ -131,9 +131,9 @@ def _improving(rows: pd.DataFrame, least: float) -> pd.DataFrame:
         cosine = np.triu(matrix @ matrix.T, 1)
         better = (cosine > np.minimum(worst[start:end, None], worst[None, start:end])) & (cosine > 0)
         i, j = np.nonzero(better | (cosine >= least) & ~(linked[start:end, None] & linked[None, start:end]) & np.triu(np.ones_like(better), 1))
-        found.append(np.column_stack([ids[start + i], ids[start + j], cosine[i, j]]).reshape(-1, 3))
-    pairs = np.concatenate(found) if found else np.zeros((0, 3))
-    return pd.DataFrame({"a": pairs[:, 0].astype(np.int64), "b": pairs[:, 1].astype(np.int64), "cosine": pairs[:, 2]})
+        found.append((ids[start + i], ids[start + j], cosine[i, j]))
+    a, b, cosines = map(np.concatenate, zip(*found)) if found else (ids, ids, worst)
+    return pd.DataFrame({"a": a, "b": b, "cosine": cosines})
 
 
 def _audit(vectors: DataFrame, classes: DataFrame, least: float) -> float:

@@ -26,10 +26,23 @@ _MAIN = frozenset(("article", "main"))
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class or id that name an element's purpose.
-_NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|
-    side-?bar|menu|nav|navbar|navigation|breadcrumbs?|header|footer|notice|cookies?|consent|popup|modal|promo|newsletter|
-    subscribe|share|social|related|comments?|disqus|contentinfo|complementary)(?![a-z])""", re.VERBOSE)
+_ENDING = re.compile(r"</([A-Za-z][A-Za-z0-9]*)")
+_NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+#: Classes, ids and roles that name an element's purpose; compounds count if made of these and neutral words alone.
+_PURPOSES = frozenset("ad ads advert adverts advertisement banner sponsor sponsored sidebar menu nav navbar navigation breadcrumb breadcrumbs "
+                      "header footer notice cookie cookies consent popup modal promo newsletter subscribe share social related comment "
+                      "comments disqus contentinfo complementary".split())
+_NEUTRAL = frozenset("site page main top bottom left right side box bar area section block list wrapper container".split())
+
+
+def _names_a_purpose(attributes: str) -> bool:
+    """Whether a whole class name, id or role says that the element isn't text: ``site-footer`` does, ``has-sidebar`` doesn't."""
+    for match in _NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            parts = set(re.split(r"[-_]+", name)) - {""}
+            if parts & _PURPOSES and parts <= _PURPOSES | _NEUTRAL:
+                return True
+    return False
 
 
 #: Pages that share this part of their text are copies, which tell nothing about the site's frame.
@@ -42,11 +55,14 @@ class Line(NamedTuple):
 
 
 def lines_of(page: str) -> list[Line]:
-    """The text blocks that markup doesn't exclude, character references decoded, white space joined."""
+    """The text blocks that markup doesn't exclude, character references decoded, white space joined.
+
+    An element excluded by its name is taken up again where the page's first article begins in it."""
     lines: list[Line] = []
     held: list[str] = []
     at = articles = depth = 0
-    skipped = ""
+    skipped, by_name, seen_article = "", False, False
+    last_ending = {match[1].lower(): match.start() for match in _ENDING.finditer(page)}
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -61,6 +77,8 @@ def lines_of(page: str) -> list[Line]:
         ending, name = tag[1], (tag[2] or "").lower()
         if not name:
             continue
+        if skipped and by_name and name in _MAIN and not ending and not seen_article:
+            skipped = ""
         if skipped:
             if name == skipped:
                 depth += -1 if ending else 1
@@ -69,14 +87,15 @@ def lines_of(page: str) -> list[Line]:
         if name not in _INLINE:
             close()
         if name in _MAIN:
+            seen_article = True
             articles = max(articles + (-1 if ending else 1), 0)
         if ending or name in _VOID:
             continue
         if name in _RAW:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-        elif (name in _FRAME or name not in ("html", "body", *_MAIN) and _NAMED.search(tag[3])) and f"</{name}" in page[at:].lower():
-            skipped, depth = name, 1
+        elif last_ending.get(name, -1) >= at and (name in _FRAME or name not in ("html", "body", *_MAIN) and _names_a_purpose(tag[3])):
+            skipped, depth, by_name = name, 1, name not in _FRAME
     if not skipped:
         held.append(page[at:])
     close()

@@ -7,7 +7,6 @@ vote on a profile.  They learn from a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -29,7 +28,6 @@ SAMPLE_PER_LANGUAGE = 500
 MOST_LANGUAGES = 200
 SEGMENT_BYTES = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and the bytes of other characters stay, all else separates words.
 _CLASS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], dtype=np.uint32)
 
@@ -118,7 +116,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """A language and a score from 0 to 1 per text; ``und`` and 0 without a letter."""
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        rows = np.array([i for i, text in enumerate(texts) if text and _LETTER.search(text)], dtype=int)
+        rows = np.array([i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))], dtype=int)
         if self.families is None:
             return names.tolist(), scores
         for at in range(0, len(rows), 1000):

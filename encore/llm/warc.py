@@ -23,6 +23,8 @@ LEAST_REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 20_000
 CAPTURES_PER_MERGE = 200_000
 
+#: Seconds from 1970 that a time in nanoseconds can hold.
+MOST_SECONDS = (2 ** 63 - 1) // 10 ** 9
 CAPTURE = ("url_key string, captured_at timestamp, page_id long, payload_bytes long, payload_digest string, "
            "record_type string, refers_to long, archive string, place long")
 _COLUMNS = [field.split()[0] for field in CAPTURE.split(", ")]
@@ -40,7 +42,7 @@ def _record(captured_at: Column) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"), named("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         named("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(number, F.lit("")), F.lit(">"))),
-        named("WARC-Date", F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        named("WARC-Date", F.date_format(F.to_utc_timestamp(captured_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         named("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "")),
         named("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
@@ -57,8 +59,10 @@ def write_archives(pages: DataFrame, folder: str, time_column: str | None = None
 
     Of equal payloads of at least ``LEAST_REVISIT_BYTES`` the one with the largest id is a
     response, and the others revisit it.  Null html is an empty payload.  Without a time
-    column, a page's id in seconds stands for its time, as ids are given in order of capture."""
-    time = F.col(time_column) if time_column else F.timestamp_seconds(F.coalesce(F.col(id_column), F.lit(0)))
+    column, a page's id in seconds stands for its time, as ids are given in order of capture; it
+    starts again from 1970 in 2262, where times in nanoseconds end."""
+    seconds = F.pmod(F.coalesce(F.col(id_column).cast("long"), F.lit(0)), F.lit(MOST_SECONDS))
+    time = F.col(time_column) if time_column else F.timestamp_seconds(seconds)
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
                         F.coalesce(html_column, F.lit("")).alias("html"), time.alias("captured_at"))
     digest = F.sha1("html")
