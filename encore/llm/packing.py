@@ -59,11 +59,10 @@ class WordEncoder:
         return (data if b"<|" in data else data.lower()).replace(b"\n", b" ").split(b" ")
 
     @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        """Smaller words with the same ids: a comma or stop that closes a word stands alone."""
-        if word[-1:] in (b",", b".") and b"<" not in word and word[:-1].decode()[-1:].lower().isalnum():
-            return word[:-1], word[-1:]
-        return (word,)
+    def _closed(word: bytes) -> bool:
+        """Whether a word ends with a comma or stop that the tokenizer sets apart: what precedes it stays alnum in lower case."""
+        return word.endswith((b",", b".")) and b"<" not in word and (
+            word[-2:-1].isalnum() or word[:-1].decode()[-1:].lower().isalnum())
 
     def _encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Words with their ids.  Those of ASCII letters alone are encoded many at a time: the last token of each closes it."""
@@ -86,11 +85,12 @@ class WordEncoder:
         kept = {word: self.older[word] for word in new if word in self.older}
         self.known.update(kept)
         new.difference_update(kept)
-        parts = {word: self._parts(word) for word in new}
-        self.known.update(self._encoded(list({part for several in parts.values() for part in several}.difference(self.known))))
-        for word, several in parts.items():
-            if len(several) > 1:
-                self.known[word] = b"".join([self.known[part] for part in several])
+        closed = set(filter(self._closed, new))
+        new.difference_update(closed)
+        new.update(word[:-1] for word in closed)
+        new.update((b",", b"."))
+        self.known.update(self._encoded(list(new.difference(self.known))))
+        self.known.update({word: self.known[word[:-1]] + self.known[word[-1:]] for word in closed})
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
