@@ -72,6 +72,23 @@ def topic_offset_gaps(records: DataFrame, block: int = BLOCK_OFFSETS) -> DataFra
     )
 
 
+def publish_audit(accepted: DataFrame, plays: DataFrame) -> DataFrame:
+    """Hours and track ids with more or fewer published plays than accepted messages:
+    ``hour_start, id, accepted, published, difference``.
+
+    ``accepted`` has a row per accepted message (``received_at, id``), ``plays`` one per published
+    record (``ts, id``), whose time is that of its message.  A negative difference means lost plays,
+    a positive one repeated or foreign ones.  Both sides are counted in one aggregation, which
+    combines before the shuffle; nothing is joined."""
+    def counted(rows: DataFrame, time: str, messages: int) -> DataFrame:
+        return rows.select(floor_to(F.col(time), 3_600_000_000).alias("hour_start"), "id",
+                           F.lit(messages).cast("long").alias("accepted"), F.lit(1 - messages).cast("long").alias("published"))
+
+    both = counted(accepted, "received_at", 1).unionByName(counted(plays, "ts", 0))
+    return (both.groupBy("hour_start", "id").agg(F.sum("accepted").alias("accepted"), F.sum("published").alias("published"))
+            .withColumn("difference", F.col("published") - F.col("accepted")).where("difference <> 0"))
+
+
 def ingest_quality_hourly(checked: DataFrame) -> DataFrame:
     """Per UTC hour of ``received_at`` and feed: landed rows, distinct messages,
     accepted and rejected.  ``checked`` is :func:`encore.operators.ingest.validate`

@@ -333,3 +333,13 @@ SELECT a.artist AS artist_a, b.artist AS artist_b, count(*) AS plays, count(DIST
 FROM names a JOIN names b ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.artist < b.artist
 GROUP BY 1, 2
 """
+
+PLAY_BURSTS_SQL = PLAYS_CTE + """,
+steps AS (
+  SELECT id, ts, CASE WHEN epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY id ORDER BY ts) <= 2000000 THEN 0 ELSE 1 END AS starts
+  FROM plays
+),
+numbered AS (SELECT id, ts, sum(starts) OVER (PARTITION BY id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM steps)
+SELECT id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS plays
+FROM numbered GROUP BY id, burst HAVING count(*) >= 5
+"""

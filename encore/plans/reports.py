@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import catalog, charts, decode, ingest, quality, sketches, totals
+from encore.operators import bursts, catalog, charts, decode, influence, ingest, quality, sketches, totals
 from encore.sources import tables
 from encore.sources.checkpoints import materialize
 
@@ -91,6 +91,16 @@ def topic_offset_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality.topic_offset_gaps(tables.read_topic(spark, table_dir))
 
 
+def publish_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hours and tracks whose accepted listen messages and published plays differ in number."""
+    return quality.publish_audit(normalize_events(spark, table_dir), _plays(spark, table_dir, ["id"]))
+
+
+def play_bursts(spark: SparkSession, table_dir: str, gap=bursts.DEFAULT_GAP, min_plays: int = bursts.DEFAULT_MIN_PLAYS) -> DataFrame:
+    """One track played again and again within seconds: stuck players and bought plays."""
+    return bursts.play_bursts(_plays(spark, table_dir, ["id"]), gap, min_plays)
+
+
 # Catalog ---------------------------------------------------------------------
 
 
@@ -104,6 +114,11 @@ def artist_collaborations(spark: SparkSession, table_dir: str) -> DataFrame:
     return catalog.artist_collaborations(_plays(spark, table_dir, ["artists", "id"]))
 
 
+def artist_influence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Artists rated by their place in the network of shared credits."""
+    return influence.artist_influence(artist_collaborations(spark, table_dir))
+
+
 def artist_track_sets(spark: SparkSession, table_dir: str, every=charts.DEFAULT_EVERY) -> DataFrame:
     """Per window and artist, the sorted set of distinct ten-field tracks played."""
     return catalog.artist_track_sets(_plays(spark, table_dir), every)

@@ -12,6 +12,7 @@ CASES = {
     "decode_tracks": R.DECODE_TRACKS_SQL,
     "artist_plays": R.ARTIST_PLAYS_SQL,
     "artist_collaborations": R.ARTIST_COLLABORATIONS_SQL,
+    "play_bursts": R.PLAY_BURSTS_SQL,
     "album_plays": R.ALBUM_PLAYS_SQL,
     "sliding_plays": R.SLIDING_PLAYS_SQL,
     "play_trend": R.PLAY_TREND_SQL,
