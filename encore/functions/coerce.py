@@ -103,13 +103,22 @@ def as_text(v: Column, k: Column | None = None) -> Column:
     )
 
 
-def as_written(v: Column, k: Column, key: str, text: str) -> Column:
-    """Coerce the value of ``key`` to text, with fractions as the JSON in column ``text``
-    writes them (``1.0``, ``1e3``), which a Variant doesn't keep."""
-    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    same = F.filter(written, lambda number: number.try_cast("double") == F.variant_get(v, "$", "double"))
-    return F.when(F.substring(k, 1, 3).isin("DEC", "DOU", "FLO"), F.coalesce(F.try_element_at(same, F.lit(-1)), as_text(v, k))
-                  ).otherwise(as_text(v, k))
+# From the last match to the next number of a JSON text; strings on the way are passed over whole.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(text: str) -> Column:
+    """The JSON in column ``text`` with every number as a string of its own characters.
+
+    A Variant keeps the value of ``1.0`` or ``1e3``, not how it was written.  This parses the text
+    again, so it belongs in branches for such numbers, in a plan built under
+    :func:`duplicate_keys_last_wins`."""
+    return F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+
+
+def as_written(v: Column, k: Column, written: Column) -> Column:
+    """Coerce to text, a fraction as its JSON has it; ``written`` is the same value from :func:`numbers_as_text`."""
+    return F.when(F.substring(k, 1, 3).isin("DEC", "DOU", "FLO"), as_text(written)).otherwise(as_text(v, k))
 
 
 def as_double(v: Column, k: Column | None = None) -> Column:
@@ -117,24 +126,29 @@ def as_double(v: Column, k: Column | None = None) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0))
 
 
-def as_flag(v: Column, k: Column | None = None) -> Column:
-    """Coerce to boolean: true, a nonzero integer, or exactly the string 'true'."""
+def as_flag(v: Column, k: Column | None = None, written: Column | None = None) -> Column:
+    """Coerce to boolean: true, a nonzero integer, or exactly the string 'true'.
+
+    An integer of more than 38 digits is a double to a Variant; ``written``, the same value from
+    :func:`numbers_as_text`, tells it from a fraction."""
     k = kind(v) if k is None else k
     return F.coalesce(
         F.when(k == "BOOLEAN", F.variant_get(v, "$", "boolean"))
         .when(k.isin(_INTEGER_KINDS), F.variant_get(v, "$", "bigint") != 0)
         .when(k.rlike(_LONG_INTEGER), F.lit(True))
         .when(k == "STRING", F.variant_get(v, "$", "string") == "true")
+        .when(k == "DOUBLE", F.lit(False) if written is None else as_text(written).rlike("^-?[1-9][0-9]*$"))
         .otherwise(F.lit(False)),
         F.lit(False),
     )
 
 
-def named_elements(arr: Column) -> Column:
+def named_elements(arr: Column, written: Column) -> Column:
     """Names of the elements of a Variant array that carry a ``name`` key, in order,
     each coerced to text, as ``array<struct<name: string>>``.  Elements that are not
     objects, or have no ``name`` key, add nothing.  A missing or non-array value
-    gives an empty list."""
-    elems = F.coalesce(F.try_variant_get(arr, "$", "array<variant>"), F.array().cast("array<variant>"))
+    gives an empty list.  ``written`` is the same array from :func:`numbers_as_text`."""
+    inexact = kind(arr).rlike(r"\bname: (DECIMAL|DOUBLE|FLOAT|VARIANT)")
+    elems = F.coalesce(F.try_variant_get(F.when(inexact, written).otherwise(arr), "$", "array<variant>"), F.array().cast("array<variant>"))
     named = F.filter(elems, lambda e: member(e, "name").isNotNull())
     return F.transform(named, lambda e: F.struct(as_text(member(e, "name")).alias("name")))

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_text, as_written, kind, member, named_elements, parsed_whole
+from encore.functions.coerce import (as_double, as_flag, as_text, as_written, duplicate_keys_last_wins, kind, member, named_elements,
+                                     numbers_as_text, parsed_whole)
 from encore.schemas import TRACK_COLUMNS
 
 # How each track field is read from a flat track value.
@@ -57,16 +58,17 @@ def decode_values(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
     )
     fields = []
     for name, read in _FIELD_READERS:
-        m = F.col(f"_m_{name}")
+        m, written = F.col(f"_m_{name}"), member(numbers_as_text("value"), name)
         if read is None:
-            fields.append(named_elements(m).alias(name))
+            fields.append(named_elements(m, written).alias(name))
         elif read is as_double:
             fields.append(as_double(m).alias(name))
         elif read is as_text:
-            fields.append(as_written(m, F.col(f"_k_{name}"), name, "value").alias(name))
+            fields.append(as_written(m, F.col(f"_k_{name}"), written).alias(name))
         else:
-            fields.append(read(m, F.col(f"_k_{name}")).alias(name))
-    return looked_up.select("partition", "offset", "ts", *fields)
+            fields.append(as_flag(m, F.col(f"_k_{name}"), written).alias(name))
+    with duplicate_keys_last_wins(records.sparkSession):
+        return looked_up.select("partition", "offset", "ts", *fields)
 
 
 def plays(records: DataFrame, columns: list[str] | None = None, on_malformed: str = "fail") -> DataFrame:

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.coerce import as_double, as_flag, as_written, kind, member, named_elements, parsed_whole
+from encore.functions.coerce import (as_double, as_flag, as_written, duplicate_keys_last_wins, kind, member, named_elements,
+                                     numbers_as_text, parsed_whole)
 from encore.schemas import TRACK_COLUMNS
 
 DEFAULT_TOPIC = "track-plays"
@@ -40,8 +41,8 @@ def _is_array(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
 
 
-def _text(holder: Column, key: str) -> Column:
-    return as_written(member(holder, key), kind(member(holder, key)), key, "payload")
+def _text(holder: Column, written: Column, key: str) -> Column:
+    return as_written(member(holder, key), kind(member(holder, key)), member(written, key))
 
 
 def _truncate(d: Column) -> Column:
@@ -55,9 +56,9 @@ def validate(envelopes: DataFrame) -> DataFrame:
     staged = parsed_whole(envelopes.select("msg_id", "received_at", "feed", "payload"), "payload", "_env")
     elements = F.try_variant_get(F.col("_env"), "$['eventElement']", "array<variant>")
     staged = staged.select("*", elements.alias("_elements")).select(
-        "*", F.when(F.size("_elements") > 0, F.col("_elements")[0]).alias("_e")
+        "*", F.when(F.size("_elements") > 0, F.col("_elements")[0]).alias("_e"),
     )
-    e = F.col("_e")
+    e, written = F.col("_e"), F.try_variant_get(numbers_as_text("payload"), "$['eventElement'][0]", "variant")
     album = member(e, "album")
     artists = member(e, "artists")
     artists_elems = F.try_variant_get(artists, "$", "array<variant>")
@@ -77,23 +78,24 @@ def validate(envelopes: DataFrame) -> DataFrame:
         reason = reason.when(member(e, key).isNull(), F.lit(f"missing field {key}"))
     reason = reason.when(bad_artist, F.lit("artist without name"))
     playable = member(e, "is_playable")
-    return staged.select(
-        "msg_id",
-        "received_at",
-        "feed",
-        "payload",
-        reason.alias("reason"),
-        _text(album, "name").alias("album_name"),
-        named_elements(artists).alias("artists"),
-        as_double(member(e, "disc_number")).alias("disc_number"),
-        _truncate(as_double(member(e, "duration_ms"))).alias("duration_ms"),
-        as_flag(member(e, "explicit")).alias("explicit"),
-        _text(e, "id").alias("id"),
-        F.when(playable.isNull(), F.lit(True)).otherwise(as_flag(playable)).alias("is_playable"),
-        _text(e, "name").alias("name"),
-        as_double(member(e, "popularity")).alias("popularity"),
-        as_double(member(e, "track_number")).alias("track_number"),
-    )
+    with duplicate_keys_last_wins(envelopes.sparkSession):
+        return staged.select(
+            "msg_id",
+            "received_at",
+            "feed",
+            "payload",
+            reason.alias("reason"),
+            _text(album, member(written, "album"), "name").alias("album_name"),
+            named_elements(artists, member(written, "artists")).alias("artists"),
+            as_double(member(e, "disc_number")).alias("disc_number"),
+            _truncate(as_double(member(e, "duration_ms"))).alias("duration_ms"),
+            as_flag(member(e, "explicit"), written=member(written, "explicit")).alias("explicit"),
+            _text(e, written, "id").alias("id"),
+            F.when(playable.isNull(), F.lit(True)).otherwise(as_flag(playable, written=member(written, "is_playable"))).alias("is_playable"),
+            _text(e, written, "name").alias("name"),
+            as_double(member(e, "popularity")).alias("popularity"),
+            as_double(member(e, "track_number")).alias("track_number"),
+        )
 
 
 def _message(accepted: Column) -> Column:

@@ -103,3 +103,20 @@ def test_only_a_single_json_value_is_accepted(spark, value):
     assert [r.id for r in decode.decode_tracks(records, on_malformed="drop").collect()] == ["T2"]
     with pytest.raises(Exception, match="not a JSON value"):
         decode.decode_tracks(records).collect()
+
+
+def test_numbers_read_as_text_are_kept_as_written(spark):
+    values = [
+        '{"name": 1.0, "id": 3.00, "album_name": -1e3, "artists": [{"name": 1.0}, {"x": {"name": 7.10}, "name": 1.00}, {"name": 5}]}',
+        '{"artists": [{"name": 1.00}], "name": 1.0, "id": "1.0 \\"2.50\\" 3"}',
+        '{"name": 1.0, "name": 2.00, "explicit": 12345678901234567890123456789012345678901234567890, "is_playable": 1e3}',
+        '{"n\\u0061me": 1.50, "explicit": 1.5, "popularity": 71.50}',
+    ]
+    rows = topic(spark, [(0, i, at(i), v) for i, v in enumerate(values)])
+    got = decode.decode_tracks(rows).orderBy("offset").collect()
+    assert [r.name for r in got] == ["1.0", "1.0", "2.00", "1.50"]
+    assert [r.id for r in got] == ["3.00", '1.0 "2.50" 3', "", ""]
+    assert got[0].album_name == "-1e3"
+    assert [[a.name for a in r.artists] for r in got] == [["1.0", "1.00", "5"], ["1.00"], [], []]
+    assert [(r.explicit, r.is_playable) for r in got] == [(False, False), (False, False), (True, False), (False, False)]
+    assert got[3].popularity == 71.5
