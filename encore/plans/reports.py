@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import bursts, catalog, charts, decode, influence, ingest, quality, sketches, totals
+from encore.operators import bursts, catalog, charts, decode, forecast, influence, ingest, quality, sketches, totals
 from encore.sources import tables
 from encore.sources.checkpoints import materialize
 
@@ -101,6 +101,11 @@ def play_bursts(spark: SparkSession, table_dir: str, gap=bursts.DEFAULT_GAP, min
     return bursts.play_bursts(_plays(spark, table_dir, ["id"]), gap, min_plays)
 
 
+def play_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Plays per hour forecast for the last day, beside what was played, and for the day after."""
+    return forecast.play_forecast(tables.read_topic(spark, table_dir).select("partition", "offset", "ts").distinct())
+
+
 # Catalog ---------------------------------------------------------------------
 
 
