@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.catalog import each_artist
 from encore.schemas import TRACK_COLUMNS
 
 
-
 def _latest_order():
     """Order of plays by recency: ``(ts, partition, offset)``."""
     return F.struct("ts", "partition", "offset")
@@ -53,9 +53,7 @@ def artist_track_sets_total(plays: DataFrame) -> DataFrame:
 
     Counted over deduplicated (artist, version) rows rather than with sets, so an
     artist with millions of versions never becomes one array."""
-    credited = plays.select(F.explode("artists").alias("_a"), *TRACK_COLUMNS).select(
-        F.col("_a.name").alias("artist"), *TRACK_COLUMNS
-    )
+    credited = each_artist(plays, *TRACK_COLUMNS).select(F.col("_artist.name").alias("artist"), *TRACK_COLUMNS)
     return credited.distinct().groupBy("artist").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct("id").alias("tracks"),

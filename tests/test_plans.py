@@ -42,6 +42,14 @@ def test_trend_is_one_aggregation_after_the_dedupe(spark):
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize("name", [
+    "catalog_changes",
+])
+def test_values_are_not_parsed_again_to_find_empty_artist_lists(spark, name):
+    plan = _plan(spark, name)
+    assert not re.search(r"Filter [^\n]*parseJson", plan)
+
+
 def test_top_chart_limits_each_group_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(spark, "top_chart")
 
