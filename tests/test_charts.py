@@ -107,3 +107,15 @@ def test_dense_top_chart_equals_ranking_the_dense_trend(spark):
     for block in (1, 4, 50, 3600):
         got = sorted(charts.dense_top_chart(trend, "1 second", 3, block_ticks=block).collect())
         assert got == want, block
+
+
+def test_idle_rows_of_the_same_ticks_lie_together(spark):
+    """So that a file of them holds few different ticks."""
+    from pyspark.sql import functions as F
+
+    times = [(at(1), f"id{i:02}", 1, 0, None, "NEW!") for i in range(40)] + [(at(6400), "id00", 1, 0, None, "NEW!")]
+    trend = spark.createDataFrame(times, "tick timestamp, id string, plays bigint, prev_plays bigint, change_pct bigint, label string")
+    dense = charts.dense_trend(trend, "id", chunk_ticks=100)
+    assert dense.count() == dense.select("tick", "id").distinct().count() == 40 * 6400
+    ticks = dense.where("plays = 0").groupBy(F.spark_partition_id()).agg(F.count_distinct("tick").alias("n")).agg(F.max("n")).first()[0]
+    assert ticks <= 2000
