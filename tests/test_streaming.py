@@ -333,3 +333,18 @@ def test_chart_state_is_read_by_number(spark, work, monkeypatch):
         write(spark.createDataFrame(rows, trend), batch)
     found = _rows(jobs.read_batch_rows(spark, f"{work}/out", jobs.CHART_SCHEMA))
     assert found == [(at(1), 1, "B", 1, "NEW!"), (at(2), 1, "B", 0, "NEW!"), (at(3), 1, "A", 2, "NEW!"), (at(3), 2, "B", 0, "NEW!")]
+
+
+def test_chart_fills_in_no_ids_that_cannot_chart(spark, work, monkeypatch):
+    """Also not in the first micro-batch, which knows no smallest ids yet."""
+    made = []
+    idle_rows = charts._idle_rows
+    monkeypatch.setattr(charts, "_idle_rows", lambda *args: made.append(idle_rows(*args)) or made[-1])
+    write = jobs._DenseTrend(f"{work}/out", "run", f"{work}/state", "1 second", 2)
+    first = [(at(1), f"id{i:02}", 1, 0, None, "NEW!") for i in range(50)] + [(at(100), "id00", 1, 0, None, "NEW!")]
+    write(spark.createDataFrame(first, jobs.TREND_SCHEMA), 0)
+    write(spark.createDataFrame([(at(200), "id49", 1, 0, None, "NEW!")], jobs.TREND_SCHEMA), 1)
+    assert [idle.count() for idle in made] == [200, 201]
+    found = jobs.read_batch_rows(spark, f"{work}/out", jobs.CHART_SCHEMA)
+    assert found.count() == 400
+    assert {(r["rank"], r["id"]) for r in found.where(F.col("tick") == at(200)).collect()} == {(1, "id49"), (2, "id00")}
