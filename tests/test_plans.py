@@ -44,6 +44,7 @@ def test_trend_is_one_aggregation_after_the_dedupe(spark):
 
 @pytest.mark.parametrize("name", [
     "catalog_changes",
+    "catalog_upsert",
     "catalog_latest",
 ])
 def test_values_are_not_parsed_again_to_find_empty_artist_lists(spark, name):
