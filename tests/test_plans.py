@@ -44,6 +44,7 @@ def test_trend_is_one_aggregation_after_the_dedupe(spark):
 
 @pytest.mark.parametrize("name", [
     "catalog_changes",
+    "artist_trend",
     "catalog_upsert",
     "catalog_latest",
 ])
