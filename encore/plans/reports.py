@@ -20,7 +20,11 @@ _CREDIT_FIELDS = ["artists", "id", "album_name", "popularity"]
 
 
 def _plays(spark: SparkSession, table_dir: str, fields=None) -> DataFrame:
-    return decode.plays(tables.read_topic(spark, table_dir), fields)
+    return decode.plays(tables.read_topic(spark, table_dir), fields, tasks=_tasks(spark, table_dir))
+
+
+def _tasks(spark: SparkSession, table_dir: str) -> int | None:
+    return tables.shuffle_tasks(tables.read_topic(spark, table_dir))
 
 
 def _credits(spark: SparkSession, table_dir: str, fields: list[str] | None = None) -> DataFrame:
@@ -181,13 +185,13 @@ def top_albums_per_window(spark: SparkSession, table_dir: str, every=charts.DEFA
 def sliding_plays(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                   slide=charts.DEFAULT_SLIDE) -> DataFrame:
     """Each track's plays per sliding window, the first stage of the chart."""
-    return charts.sliding_plays(_plays(spark, table_dir, _TREND_FIELDS), length, slide)
+    return charts.sliding_plays(_plays(spark, table_dir, _TREND_FIELDS), length, slide, _tasks(spark, table_dir))
 
 
 def play_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                slide=charts.DEFAULT_SLIDE) -> DataFrame:
     """Each track's plays per tick, change against the previous tick, and its label."""
-    return charts.play_trend(_plays(spark, table_dir, _TREND_FIELDS), length, slide)
+    return charts.play_trend(_plays(spark, table_dir, _TREND_FIELDS), length, slide, _tasks(spark, table_dir))
 
 
 def play_trend_dense(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
@@ -239,13 +243,13 @@ def top_artists_per_window(spark: SparkSession, table_dir: str, length=charts.DE
 def artist_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                  slide=charts.DEFAULT_SLIDE) -> DataFrame:
     """Each artist's credited plays per tick against the previous tick, labelled."""
-    return charts.trend(_credits(spark, table_dir, []), "artist", length, slide)
+    return charts.trend(_credits(spark, table_dir, []), "artist", length, slide, _tasks(spark, table_dir))
 
 
 def album_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                 slide=charts.DEFAULT_SLIDE) -> DataFrame:
     """Each album's plays per tick against the previous tick, labelled."""
-    return charts.trend(_plays(spark, table_dir, ["album_name"]), "album_name", length, slide)
+    return charts.trend(_plays(spark, table_dir, ["album_name"]), "album_name", length, slide, _tasks(spark, table_dir))
 
 
 def album_trend_dense(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
