@@ -237,7 +237,7 @@ def chart_runs(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH
 def top_artists_per_window(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,
                            slide=charts.DEFAULT_SLIDE, k: int = 10) -> DataFrame:
     """The k most credited artists per sliding window."""
-    return charts.top_artists_per_window(_credits(spark, table_dir, []), length, slide, k)
+    return charts.top_artists_per_window(_credits(spark, table_dir, []), length, slide, k, _tasks(spark, table_dir))
 
 
 def artist_trend(spark: SparkSession, table_dir: str, length=charts.DEFAULT_LENGTH,

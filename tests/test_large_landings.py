@@ -20,7 +20,7 @@ def landed(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["play_trend", "dense_top_chart"])
+@pytest.mark.parametrize("name", ["play_trend", "top_artists_per_window", "dense_top_chart"])
 def test_tasks_grow_with_the_landing(spark, landed, monkeypatch, name):
     report = getattr(reports, name)
     expected = rows_of(report(spark, landed))
