@@ -60,6 +60,11 @@ def test_artists_keep_named_elements_in_order(spark):
     assert names == ["x", "null", "x", "7"]
 
 
+def test_number_names_keep_their_text_beside_loose_elements(spark):
+    value = '{"artists": [{"name": "a"}, {"name": 1.0}, {"x": 1}, 3, {"name": null}, {"name": 1e3}, {"name": {"q": 1}}, {"name": [2.5]}]}'
+    assert [a.name for a in _decode_one(spark, value).artists] == ["a", "1.0", "null", "1e3", "", ""]
+
+
 @pytest.mark.parametrize("raw", ["null", "[]", '"Toan"', '{"name": "Toan"}'])
 def test_artists_other_than_a_named_array_give_nothing(spark, raw):
     assert _decode_one(spark, '{"artists": %s}' % raw).artists == []
